@@ -9,7 +9,9 @@ same result over views named after the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinerank.operators import approx, rows
 from cinerank.operators import popularity as pop
 from cinerank.operators import profile as prof
 from cinerank.plans.common import JOINED_SQL, first_file_joined, joined_ratings
@@ -298,3 +300,32 @@ m AS (SELECT title, unnest(movie_ids) AS movie_id FROM g),
 c AS (SELECT m.title, CAST(count(r.movie_id) AS BIGINT) AS n_ratings
       FROM m LEFT JOIN movie_ratings r ON r.movie_id = m.movie_id GROUP BY m.title)
 SELECT g.title, g.movie_ids, g.n_ids, c.n_ratings FROM g JOIN c USING (title)"""
+
+
+def approx_distinct_raters_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per title: exact rows and a HyperLogLog estimate of distinct customers."""
+    return approx.approx_distinct_raters_per_title(joined_ratings(spark, base_dir))
+
+
+def approx_customer_activity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of ratings per customer."""
+    return approx.approx_activity_percentiles(joined_ratings(spark, base_dir))
+
+
+def approx_most_rated_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate ten most-rated titles from a frequent-items sketch."""
+    return approx.approx_most_rated_titles(joined_ratings(spark, base_dir))
+
+
+def row_numbered_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All history rows numbered 1..N in (movie, customer, date, star, file) order."""
+    order = [F.col(c).asc_nulls_first() for c in ["movie_id", "customer_id", "rated_on", "rating", "source_file"]]
+    numbered = rows.with_row_index(tables.movie_ratings(spark, base_dir), order)
+    return numbered.select("row_no", "movie_id", "customer_id", "rating", "rated_on", "source_file")
+
+
+ROW_NUMBERED_RATINGS_SQL = """
+SELECT row_number() OVER (ORDER BY movie_id NULLS FIRST, customer_id NULLS FIRST, rated_on NULLS FIRST,
+                                   rating NULLS FIRST, source_file NULLS FIRST) AS row_no,
+       movie_id, customer_id, rating, rated_on, source_file
+FROM movie_ratings"""
