@@ -8,6 +8,9 @@ import os
 import duckdb
 import pandas as pd
 
+# The generated tables, and a small copy with nulls, repeated rows and keys.
+DATASETS = ["sf0.01", "odd"]
+
 TABLES = ["movie_ratings", "movie_titles", "title_lines", "rating_lines", "rec_requests"]
 
 

@@ -1,7 +1,10 @@
+import os
+
 import pytest
 
 from cinerank.plans import reports
-from tests.helpers import check_against_sql, duck
+from tests.conftest import data_root
+from tests.helpers import DATASETS, check_against_sql, duck
 
 CASES = [
     (reports.enrich_ratings, reports.ENRICH_RATINGS_SQL),
@@ -31,6 +34,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf001, job, sql):
-    check_against_sql(job(spark, sf001), duck(sf001), sql)
+def test_report_matches_reference_sql(spark, dataset, job, sql):
+    base = os.path.join(data_root(), dataset)
+    check_against_sql(job(spark, base), duck(base), sql)
