@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinerank.operators.merge import MERGED_COLUMNS, merge_counts, merge_ratings
+from cinerank.operators.merge import MERGED_COLUMNS, merge_counts, merge_ratings, upsert_merged
 from cinerank.schemas import RATING_LINES
 from cinerank.sources import blocks
 from cinerank.sources.store import TableStore
@@ -72,8 +72,9 @@ class BlockIngest:
 class HistoryMerge:
     """Continuous upsert of arriving block files into a versioned rating history.
 
-    Each batch ingests its files, merges them into the current history and
-    writes the result as a new history version; committing the batch marker
+    Each batch ingests its files, merges them into the current history (the
+    first batch de-duplicates the raw history; later ones only re-merge the
+    pairs their files touch) and writes the result as a new history version; committing the batch marker
     makes that version current, so each file's merge is atomic. A batch
     replayed after a crash before its marker starts again from the same
     current version; after the marker it is skipped.
@@ -98,7 +99,11 @@ class HistoryMerge:
             return
         self.ingest.process(lines, batch_id)
         accepted = self.spark.read.parquet(dict(self.ingest.ratings.folders())[batch_id])
-        merged = merge_ratings(self.current(), accepted)
+        path = self.versions.latest()
+        if path is None:
+            merged = merge_ratings(self.initial, accepted)
+        else:
+            merged = upsert_merged(self.spark.read.parquet(path), accepted)
         folder = f"{self.root}/history_v{batch_id:012d}"
         store = TableStore(self.spark, folder)
         path = store.write(merged, "rows")
