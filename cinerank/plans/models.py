@@ -56,6 +56,16 @@ def split_describe(spark: SparkSession, base_dir: str, out_root: str | None = No
     return describe_columns(split, "side", ["movie_id", "customer_id", "rating", "release_year"], ["title", "rated_on"])
 
 
+_DESCRIBED = [("movie_id", True), ("customer_id", True), ("rating", True), ("release_year", True),
+              ("title", False), ("rated_on", False)]
+SPLIT_DESCRIBE_SQL = f"WITH s AS ({SPLIT_RATINGS_TRAIN_TEST_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT side, '{c}' AS column_name, count({c}) AS n, "
+    + (f"avg({c}) AS mean, stddev_samp({c}) AS stddev, " if numeric else "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS stddev, ")
+    + f"CAST(min({c}) AS VARCHAR) AS min, CAST(max({c}) AS VARCHAR) AS max FROM s GROUP BY side"
+    for c, numeric in _DESCRIBED
+)
+
+
 class TrainedModel:
     """A fitted model with the split it was trained on and its scored test rows."""
 

@@ -122,11 +122,32 @@ def orphan_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.orphan_movie_ratings(tables.movie_ratings(spark, base_dir), tables.movie_titles(spark, base_dir), updates)
 
 
+ORPHAN_MOVIE_RATINGS_SQL = r"""
+WITH u AS (SELECT DISTINCT TRY_CAST(regexp_extract(CAST(line AS VARCHAR), '^([0-9]+),[^,]*,', 1) AS BIGINT) AS movie_id
+           FROM title_lines WHERE regexp_matches(CAST(line AS VARCHAR), '^[0-9]+,[^,]*,')),
+o AS (SELECT movie_id, count(*) AS n, min(rated_on) AS first_on, max(rated_on) AS last_on FROM movie_ratings
+      WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movie_titles WHERE movie_id IS NOT NULL)
+      GROUP BY movie_id)
+SELECT o.*, coalesce(o.movie_id IN (SELECT movie_id FROM u WHERE movie_id IS NOT NULL), false) AS in_updates FROM o"""
+
+
 def catalog_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row profile of the catalog's defects."""
     return q.catalog_quality_report(tables.movie_titles(spark, base_dir))
 
 
+CATALOG_QUALITY_REPORT_SQL = r"""
+SELECT count(*) AS n_titles, count_if(release_year IS NULL) AS null_year, count_if(title IS NULL) AS null_title,
+       count_if(regexp_matches(title, '^\s|\s$')) AS padded_title,
+       count_if(regexp_matches(title, '[^\x00-\x7F]')) AS non_ascii_title,
+       (SELECT count(*) FROM (SELECT title FROM movie_titles WHERE title IS NOT NULL GROUP BY title
+                              HAVING count(*) >= 2)) AS shared_titles,
+       (SELECT count(*) FROM (SELECT lower(title) FROM movie_titles WHERE title IS NOT NULL GROUP BY lower(title)
+                              HAVING count(DISTINCT title) >= 2)) AS case_variants,
+       min(release_year) AS min_year, max(release_year) AS max_year
+FROM movie_titles"""
+
+
 def export_ratings_csv(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the history as headerless four-column CSV and read it back typed.
 
