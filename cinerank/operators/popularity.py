@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions import calendar as cal
 from cinerank.functions.stars import in_range
+from cinerank.operators.joins import small_side
 from cinerank.operators.ranking import by_count_then_title, top_k
 from cinerank.schemas import STARS
 
@@ -216,3 +217,17 @@ def with_calendar_names(joined: DataFrame) -> DataFrame:
     """Add English ``weekday`` and ``month`` names of ``rated_on`` to every row."""
     d = F.col("rated_on")
     return joined.withColumn("weekday", cal.weekday_name(d)).withColumn("month", cal.month_name(d))
+
+
+def yearly_trend(joined: DataFrame, ranked_titles: DataFrame) -> DataFrame:
+    """Per ranked title and rating year: rows and in-range mean star.
+
+    ``ranked_titles`` (``rank, title``) is a short list, broadcast after a
+    size check; a null title is matched null-safely.
+    """
+    picked = small_side(ranked_titles.select("rank", F.col("title").alias("_t")))
+    rows = joined.where(F.col("rated_on").isNotNull()).join(picked, joined["title"].eqNullSafe(picked["_t"]))
+    return rows.groupBy("rank", "title", F.year("rated_on").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.when(in_range(F.col("rating")), F.col("rating"))).alias("mean_rating"),
+    )

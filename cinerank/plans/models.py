@@ -13,6 +13,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinerank.operators import baseline
 from cinerank.operators import evaluate as ev
 from cinerank.operators import model as md
 from cinerank.operators import recommend as rec
@@ -298,3 +299,31 @@ def als_recommend_requests(spark: SparkSession, base_dir: str, out_root: str | N
     return answer_requests_with_model(
         tm.model, tables.rec_requests(spark, base_dir), joined_ratings(spark, base_dir), tables.movie_titles(spark, base_dir)
     )
+
+
+def bias_baseline_evaluate(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Test RMSE of the global mean, mean + movie offset and full bias baseline on the first file.
+
+    Same rows and MD5 split as ``als_train_evaluate``, so the two are directly
+    comparable: a factorisation model earns its cost only if it beats this.
+    """
+    store = _store(spark, out_root, "bias_baseline_evaluate")
+    split = write_split(store, md.training_rows(first_file_joined(spark, base_dir)))
+    train = split.where(F.col("side") == "train").select("movie_id", "customer_id", "rating")
+    test = split.where(F.col("side") == "test").select("movie_id", "customer_id", "rating")
+    mu, movies, customers = baseline.fit_biases(train)
+    return baseline.bias_rmse(baseline.predict_biases(test, mu, movies, customers))
+
+
+BIAS_BASELINE_EVALUATE_SQL = f"""
+WITH s AS (SELECT * FROM ({SPLIT_RATINGS_TRAIN_TEST_SQL}) WHERE customer_id IS NOT NULL AND rating IS NOT NULL),
+tr AS (SELECT * FROM s WHERE side = 'train'), te AS (SELECT * FROM s WHERE side = 'test'),
+g AS (SELECT avg(rating) AS mu FROM tr),
+m AS (SELECT movie_id, sum(rating - mu) / (count(*) + 25.0) AS b_movie FROM tr, g GROUP BY movie_id),
+c AS (SELECT customer_id, sum(rating - mu - b_movie) / (count(*) + 10.0) AS b_customer
+      FROM tr JOIN m USING (movie_id), g GROUP BY customer_id),
+p AS (SELECT te.rating, mu AS pred_mean, mu + coalesce(b_movie, 0) AS pred_movie,
+             mu + coalesce(b_movie, 0) + coalesce(b_customer, 0) AS prediction
+      FROM te LEFT JOIN m USING (movie_id) LEFT JOIN c USING (customer_id), g)
+SELECT count(*) AS n_test, sqrt(avg((rating - pred_mean) ^ 2)) AS rmse_mean,
+       sqrt(avg((rating - pred_movie) ^ 2)) AS rmse_movie, sqrt(avg((rating - prediction) ^ 2)) AS rmse_biases FROM p"""

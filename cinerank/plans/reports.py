@@ -329,3 +329,18 @@ SELECT row_number() OVER (ORDER BY movie_id NULLS FIRST, customer_id NULLS FIRST
                                    rating NULLS FIRST, source_file NULLS FIRST) AS row_no,
        movie_id, customer_id, rating, rated_on, source_file
 FROM movie_ratings"""
+
+
+def top_title_yearly_trend(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Rows and in-range mean star per rating year for each of the ``k`` most-rated titles."""
+    joined = joined_ratings(spark, base_dir)
+    return pop.yearly_trend(joined, pop.most_rated_titles(joined, k))
+
+
+TOP_TITLE_YEARLY_TREND_SQL = f"""{_J},
+c AS (SELECT title, count(*) AS n FROM j GROUP BY title),
+r AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, title ASC NULLS FIRST) AS INTEGER) AS rank, title FROM c),
+t AS (SELECT * FROM r WHERE rank <= 10)
+SELECT t.rank, t.title, CAST(year(j.rated_on) AS INTEGER) AS year, count(*) AS n,
+       avg(CASE WHEN {_VALID} THEN j.rating END) AS mean_rating
+FROM j JOIN t ON j.title IS NOT DISTINCT FROM t.title WHERE j.rated_on IS NOT NULL GROUP BY 1, 2, 3"""
