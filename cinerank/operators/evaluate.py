@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.stars import clamp, to_class
 from cinerank.operators.joins import small_side
+from cinerank.sources.store import materialize
 from cinerank.schemas import STARS
 
 
@@ -126,7 +127,9 @@ def prediction_density(
     stats = scored.groupBy(label).agg(
         F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"), F.min(v).alias("_lo"), F.max(v).alias("_hi")
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+    stats = materialize(
+        stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))), "density_bandwidths"
+    )
     grid = stats.select(
         label, "_n", "_h", (F.col("_lo") - 2 * F.col("_h")).alias("_x0"), (F.col("_hi") + 2 * F.col("_h")).alias("_x1"),
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),

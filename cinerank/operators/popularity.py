@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinerank.functions import calendar as cal
 from cinerank.functions.stars import in_range
 from cinerank.operators.joins import small_side
+from cinerank.sources.store import materialize
 from cinerank.operators.ranking import by_count_then_title, top_k
 from cinerank.schemas import STARS
 
@@ -225,7 +226,7 @@ def yearly_trend(joined: DataFrame, ranked_titles: DataFrame) -> DataFrame:
     ``ranked_titles`` (``rank, title``) is a short list, broadcast after a
     size check; a null title is matched null-safely.
     """
-    picked = small_side(ranked_titles.select("rank", F.col("title").alias("_t")))
+    picked = small_side(materialize(ranked_titles.select("rank", F.col("title").alias("_t")), "ranked_titles"))
     rows = joined.where(F.col("rated_on").isNotNull()).join(picked, joined["title"].eqNullSafe(picked["_t"]))
     return rows.groupBy("rank", "title", F.year("rated_on").alias("year")).agg(
         F.count(F.lit(1)).alias("n"),

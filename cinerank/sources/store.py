@@ -138,3 +138,17 @@ class TableStore:
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
         return reader.load(path)
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Compute ``df`` once into a fresh folder under the shared checkpoint folder.
+
+    Used for small derived tables (candidate ids, carry rows, offsets) that a
+    plan needs twice, for example to check their size before a broadcast and
+    then to join them: the rows are computed by one job, the lineage is cut,
+    and a lost executor re-reads files instead of recomputing the input.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark, 'materialized')}/{label}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

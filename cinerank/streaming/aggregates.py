@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinerank.functions.stars import in_range
 from cinerank.operators.joins import small_side
 from cinerank.schemas import MOVIE_RATINGS, REC_REQUESTS
-from cinerank.sources.store import TableStore
+from cinerank.sources.store import TableStore, materialize
 
 
 def _run(agg: DataFrame, store: TableStore, table: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
@@ -94,7 +94,7 @@ def start_daily_counts(spark, source_dir, store, checkpoint, available_now=True,
 
 def start_request_status_counts(spark, source_dir, joined, store, checkpoint, available_now=True, max_files=1):
     """Start the per-hour request status counts; ``joined`` is the static joined history."""
-    seen = joined.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    seen = materialize(joined.where(F.col("customer_id").isNotNull()).select("customer_id").distinct(), "seen_customers")
     agg = request_status_counts(request_stream(spark, source_dir, max_files), seen)
     return _run(agg, store, "request_status_counts", checkpoint, "request_status_counts", available_now)
 

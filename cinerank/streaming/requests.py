@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.recommend import top_n_by_score
 from cinerank.streaming.aggregates import request_stream
+from cinerank.sources.store import materialize
 from cinerank.streaming.commits import CommitLog
 
 ANSWER_SCHEMA = "request_id bigint, customer_id int, rank int, movie_id int, title string, prediction double"
@@ -23,7 +24,10 @@ class RequestAnswers:
     def __init__(self, spark: SparkSession, root: str, joined: DataFrame, titles: DataFrame, score, label):
         self.spark = spark
         self.answers = CommitLog(spark, f"{root.rstrip('/')}/answers")
-        self.joined, self.titles, self.score, self.label = joined, titles, score, label
+        # Each micro-batch reads the customers' histories; a two-column copy of
+        # the joined rows, written once, keeps that from re-joining the catalog.
+        self.joined = materialize(joined.select("customer_id", "movie_id"), "answer_history")
+        self.titles, self.score, self.label = titles, score, label
 
     def process(self, requests: DataFrame, batch_id: int) -> None:
         if self.answers.committed(batch_id):
