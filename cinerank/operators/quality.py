@@ -76,39 +76,48 @@ QUALITY_CHECKS = [
 def rating_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Count every defect kind per source file; 0 where a file has none.
 
-    The table is first reduced to distinct rows with their multiplicity
-    (one shuffle, pre-combined in every task); every check is then a
-    weighted count over that reduced table.
+    One chain of aggregations, with no branch that rescans the table:
+    distinct rows with their multiplicity, then per (file, movie, customer)
+    pair, both on one shuffle of the rows, then per file. Each
+    check is a weighted count along the way, and the catalog test runs on
+    the pair level against the broadcast catalog ids.
     """
-    distinct_rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
-    flagged = with_catalog_flag(distinct_rows, titles, "_known")
     k = F.col("_k")
+    m, c, r, d = (F.col(x) for x in KEY_FIELDS)
 
     def weighted(cond):
         return F.sum(F.when(cond, k).otherwise(F.lit(0)))
 
-    m, c, r, d = (F.col(x) for x in KEY_FIELDS)
-    per_file = flagged.groupBy("source_file").agg(
-        F.sum(k).alias("rows"),
-        weighted(m.isNull()).alias("null_movie"),
-        weighted(c.isNull()).alias("null_customer"),
-        weighted(r.isNull()).alias("null_rating"),
-        weighted(d.isNull()).alias("null_date"),
-        weighted(r.isNotNull() & ~r.between(1, 5)).alias("rating_range"),
-        weighted(d.isNotNull() & _outside_history(d)).alias("date_range"),
-        weighted(m.isNotNull() & ~F.col("_known")).alias("unknown_movie"),
-        (F.sum(k) - F.count(F.lit(1))).alias("repeat_rows"),
+    # Hash-partitioning on (file, movie, customer) once satisfies both the
+    # full-row grouping and the pair grouping, so the table is shuffled once.
+    by_pair = ratings.repartition("source_file", "movie_id", "customer_id")
+    rows = by_pair.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
+    pairs = rows.groupBy("source_file", "movie_id", "customer_id").agg(
+        F.sum(k).alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        weighted(r.isNull()).alias("_null_rating"),
+        weighted(d.isNull()).alias("_null_date"),
+        weighted(r.isNotNull() & ~r.between(1, 5)).alias("_rating_range"),
+        weighted(d.isNotNull() & _outside_history(d)).alias("_date_range"),
     )
-    pairs = (
-        distinct_rows.where(m.isNotNull() & c.isNotNull())
-        .groupBy("source_file", "movie_id", "customer_id")
-        .agg(F.sum("_k").alias("_k"))
-        .groupBy("source_file")
-        .agg((F.sum("_k") - F.count(F.lit(1))).alias("repeat_pairs"))
+    flagged = with_catalog_flag(pairs, titles, "_known")
+    n = F.col("_rows")
+    per_file = flagged.groupBy("source_file").agg(
+        F.sum(n).alias("rows"),
+        F.sum(F.when(m.isNull(), n).otherwise(0)).alias("null_movie"),
+        F.sum(F.when(c.isNull(), n).otherwise(0)).alias("null_customer"),
+        F.sum("_null_rating").alias("null_rating"),
+        F.sum("_null_date").alias("null_date"),
+        F.sum("_rating_range").alias("rating_range"),
+        F.sum("_date_range").alias("date_range"),
+        F.sum(F.when(m.isNotNull() & ~F.col("_known"), n).otherwise(0)).alias("unknown_movie"),
+        (F.sum(n) - F.sum("_distinct")).alias("repeat_rows"),
+        (F.sum(F.when(m.isNotNull() & c.isNotNull(), n).otherwise(0)) - F.count_if(m.isNotNull() & c.isNotNull())).alias(
+            "repeat_pairs"
+        ),
     )
-    wide = per_file.join(pairs, "source_file", "left").fillna(0, ["repeat_pairs"])
     stack = ", ".join(f"'{name}', CAST(`{name}` AS BIGINT)" for name in QUALITY_CHECKS)
-    return wide.selectExpr("source_file", f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, n)")
+    return per_file.selectExpr("source_file", f"stack({len(QUALITY_CHECKS)}, {stack}) AS (check, n)")
 
 
 def per_file_join_counts(ratings: DataFrame, titles: DataFrame, total_label: str = "all") -> DataFrame:
