@@ -4,8 +4,9 @@ The model is ``pyspark.ml.recommendation.ALS`` with its defaults (rank 10,
 10 iterations, regularisation 0.1, explicit ratings, unconstrained factors)
 and always an explicit seed, so a run is reproducible. ALS blocks users and
 items across the cluster and checkpoints its factor lineage every
-``checkpoint_interval`` iterations to the session's checkpoint folder, so a
-lost executor costs at most that many iterations of recomputation.
+``checkpoint_interval`` iterations (default 3; checkpoints do not change the
+result) to the session's checkpoint folder, so a lost executor costs at most
+that many iterations of recomputation.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ class AlsParams:
     implicit_prefs: bool = False
     nonnegative: bool = False
     seed: int = 42
-    checkpoint_interval: int = 10
+    checkpoint_interval: int = 3
     num_user_blocks: int = 10
     num_item_blocks: int = 10
 
