@@ -41,9 +41,18 @@ class AlsParams:
         return AlsParams(**{**asdict(self), **kw})
 
 
-def split_sides(df: DataFrame, seed: int = DEFAULT_SEED, train_share: float = 0.8) -> DataFrame:
-    """Add ``side`` ('train'/'test') from the MD5 bucket of (customer, movie)."""
-    return df.withColumn("side", side(F.col(USER), F.col(ITEM), train_share, seed))
+def split_sides(df: DataFrame, seed: int = DEFAULT_SEED, train_share: float = 0.8, method: str = "hash") -> DataFrame:
+    """Add ``side`` ('train'/'test').
+
+    ``hash`` (default) uses the MD5 bucket of (customer, movie): reproducible
+    on any cluster, and every repeat of a pair on one side. ``random`` draws
+    per row as ``randomSplit`` does; its membership depends on partitioning.
+    """
+    if method == "hash":
+        return df.withColumn("side", side(F.col(USER), F.col(ITEM), train_share, seed))
+    if method == "random":
+        return df.withColumn("side", F.when(F.rand(seed) < F.lit(train_share), "train").otherwise("test"))
+    raise ValueError(f"unknown split method {method!r}")
 
 
 def training_rows(df: DataFrame) -> DataFrame:

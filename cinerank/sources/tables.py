@@ -37,3 +37,23 @@ def title_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rec_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "rec_requests")
+
+
+def register_views(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the data set's tables as temporary views for SQL.
+
+    Values that vary per call belong in ``spark.sql(text, args={...})`` bound
+    parameters, never spliced into the query text.
+    """
+    names = names or list(TABLE_SCHEMAS)
+    for name in names:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+    return names
+
+
+def combine(*frames: DataFrame) -> DataFrame:
+    """Union rating tables by column name, keeping duplicates."""
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
