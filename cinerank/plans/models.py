@@ -9,6 +9,8 @@ fitting and scoring.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,18 @@ def _store(spark, out_root, job):
     return TableStore(spark, out_root or work_root(spark, job))
 
 
+# Independent model fits submitted at once: each fit alone leaves most of the
+# cluster idle between its short stages, so a few concurrent fits finish
+# sooner (the same idea as the ``parallelism`` of MLlib's tuning estimators).
+FIT_PARALLELISM = 3
+
+
+def _in_parallel(tasks, parallelism: int = FIT_PARALLELISM) -> list:
+    """Run zero-argument callables as concurrent Spark jobs; results in task order."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def write_split(store: TableStore, joined: DataFrame, table: str = "split") -> DataFrame:
     """Write the joined rows with their side and a row id once; return the written copy."""
     sided = md.split_sides(joined).withColumn("row_id", F.monotonically_increasing_id())
@@ -152,20 +166,23 @@ def als_iteration_trace(spark: SparkSession, base_dir: str, out_root: str | None
     split = write_split(store, md.training_rows(first_file_joined(spark, base_dir)))
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
-    rows = []
-    for it in range(1, iterations + 1):
-        model = md.train(train, md.AlsParams(max_iter=it))
-        tr = md.rmse_of(md.score(model, train))
-        te = md.rmse_of(md.score(model, test))
-        rows.append(
-            tr.select(
+
+    def trace(it: int):
+        def run() -> None:
+            model = md.train(train, md.AlsParams(max_iter=it))
+            tr = md.rmse_of(md.score(model, train))
+            te = md.rmse_of(md.score(model, test))
+            row = tr.select(
                 F.lit(it).alias("iteration"),
                 F.col("rmse").alias("train_rmse"),
                 te.select("rmse").scalar().alias("test_rmse"),
                 te.select("n").scalar().alias("n_scored"),
             )
-        )
-        store.write(rows[-1], f"trace_{it:02d}")
+            store.write(row, f"trace_{it:02d}")
+
+        return run
+
+    _in_parallel([trace(it) for it in range(1, iterations + 1)])
     out = store.read("trace_01")
     for it in range(2, iterations + 1):
         out = out.unionByName(store.read(f"trace_{it:02d}"))
@@ -177,14 +194,20 @@ def per_file_model_comparison(spark: SparkSession, base_dir: str, out_root: str
     store = _store(spark, out_root, "per_file_model_comparison")
     joined = md.training_rows(joined_ratings(spark, base_dir))
     files = sorted(r[0] for r in tables.movie_ratings(spark, base_dir).select("source_file").distinct().collect())
-    for i, name in enumerate(files):
-        tm = fit_on_split(spark, joined.where(F.col("source_file") == F.lit(name)), store, table=f"file_{i}")
-        base = md.mean_baseline_rmse(tm.train, tm.scored)
-        row = tm.metrics().select(
-            F.lit(name).alias("source_file"), "n_train", "n_test", "n_scored", "rmse",
-            base.select("baseline_rmse").scalar().alias("baseline_rmse"),
-        )
-        store.write(row, f"result_{i}")
+
+    def compare(i: int, name: str):
+        def run() -> None:
+            tm = fit_on_split(spark, joined.where(F.col("source_file") == F.lit(name)), store, table=f"file_{i}")
+            base = md.mean_baseline_rmse(tm.train, tm.scored)
+            row = tm.metrics().select(
+                F.lit(name).alias("source_file"), "n_train", "n_test", "n_scored", "rmse",
+                base.select("baseline_rmse").scalar().alias("baseline_rmse"),
+            )
+            store.write(row, f"result_{i}")
+
+        return run
+
+    _in_parallel([compare(i, name) for i, name in enumerate(files)])
     out = None
     for i in range(len(files)):
         part = store.read(f"result_{i}")
@@ -204,16 +227,21 @@ def als_hyperparameter_search(
     split = write_split(store, md.training_rows(first_file_joined(spark, base_dir)))
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
-    n = 0
-    for r in ranks:
-        for g in regs:
+    points = [(r, g) for r in ranks for g in regs]
+
+    def fit(n: int, r: int, g: float):
+        def run() -> None:
             model = md.train(train, md.AlsParams(rank=r, reg_param=g))
             res = md.rmse_of(md.score(model, test)).select(
                 F.lit(r).cast("int").alias("rank"), F.lit(float(g)).alias("reg"),
                 F.col("n").alias("n_scored"), "rmse",
             )
             store.write(res, f"grid_{n:02d}")
-            n += 1
+
+        return run
+
+    _in_parallel([fit(n, r, g) for n, (r, g) in enumerate(points)])
+    n = len(points)
     grid = store.read("grid_00")
     for i in range(1, n):
         grid = grid.unionByName(store.read(f"grid_{i:02d}"))
