@@ -8,7 +8,6 @@ can be checked exactly on the joined ratings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerank.operators import evaluate as ev
 from cinerank.operators.standin import standin_scored
