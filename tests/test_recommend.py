@@ -1,6 +1,5 @@
 """Candidate generation, stand-in ranking and ALS on a planted low-rank table."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
