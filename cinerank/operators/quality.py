@@ -78,7 +78,7 @@ def rating_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
     One chain of aggregations, with no branch that rescans the table:
     distinct rows with their multiplicity, then per (file, movie, customer)
-    pair, both on one shuffle of the rows, then per file. Each
+    pair, then per file. Each
     check is a weighted count along the way, and the catalog test runs on
     the pair level against the broadcast catalog ids.
     """
@@ -88,10 +88,10 @@ def rating_quality_report(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     def weighted(cond):
         return F.sum(F.when(cond, k).otherwise(F.lit(0)))
 
-    # Hash-partitioning on (file, movie, customer) once satisfies both the
-    # full-row grouping and the pair grouping, so the table is shuffled once.
-    by_pair = ratings.repartition("source_file", "movie_id", "customer_id")
-    rows = by_pair.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
+    # Both groupings aggregate map-side before their shuffle, so a group of
+    # identical rows (or one pair) holding a large share of the table is
+    # collapsed in every task instead of landing whole in one.
+    rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
     pairs = rows.groupBy("source_file", "movie_id", "customer_id").agg(
         F.sum(k).alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),

@@ -6,8 +6,8 @@ each partition; each row's position inside its partition is recorded and
 the table written once (range boundaries are sampled, so the partitioning
 must be fixed before it is counted). Per-partition counts, a table with one
 row per partition, give each partition's offset; a broadcast join adds it.
-Rows equal in every order key land in the same partition next to each
-other, so ties take consecutive numbers.
+A random final sort key spreads a long run of ties over several
+partitions; within the order they still take consecutive numbers.
 """
 
 from __future__ import annotations
@@ -34,7 +34,12 @@ def with_row_index(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     store = store or TableStore(spark, work_root(spark, "row_index"))
-    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # A random last key lets the range partitioner split a run of rows that
+    # tie on every order key (exact copies) over several partitions; ties may
+    # take their consecutive numbers in any order, and the positions are
+    # fixed by the write below.
+    keys = [*order_by, F.col("_tie")]
+    ranged = df.withColumn("_tie", F.rand(17)).repartitionByRange(n, *keys).sortWithinPartitions(*keys).drop("_tie")
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _POS_BITS)
     )

@@ -1,11 +1,13 @@
 """Row numbering independent of partitioning; approximate aggregates within bounds."""
 
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 
 from cinerank.operators import approx, rows
 from cinerank.plans.common import joined_ratings
+from cinerank.sources.store import TableStore
 
 ORDER = ["movie_id", "customer_id", "rated_on", "rating", "source_file"]
 
@@ -62,3 +64,18 @@ def test_approx_top_titles_within_bound(spark, sf001):
     must = {t for t, n in exact.items() if n > tenth + 0.002 * total}
     assert must <= {r["title"] for r in out}
     assert [r["approx_n"] for r in out] == sorted((r["approx_n"] for r in out), reverse=True)
+
+
+def test_row_numbers_spread_a_run_of_identical_rows(spark):
+    # A third of the rows are copies of one row.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).cast("int").alias("k"),
+        F.lit("x").alias("v"),
+    )
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    out = rows.with_row_index(df, [F.col("k"), F.col("v")], num_partitions=6, store=store)
+    got = sorted((r["row_no"], r["k"]) for r in out.collect())
+    assert [n for n, _ in got] == list(range(1, 3001))
+    assert [k for _, k in got] == sorted(k for _, k in got)
+    sizes = [r["count"] for r in store.read("positioned_rows").groupBy("_pid").count().collect()]
+    assert max(sizes) < 1000
