@@ -4,9 +4,10 @@
 ``b_movie = sum(r - mu) / (movie_damping + n_movie)`` and
 ``b_customer = sum(r - mu - b_movie) / (customer_damping + n_customer)``.
 It is the usual reference point for a factorisation model on rating data:
-three aggregations, no iteration. The movie offsets form a table the size of
-the catalog (broadcast after a size check); customer offsets are joined by
-key.
+three aggregations, no iteration. The offset tables are broadcast after a
+size check (movie offsets are catalog-sized), so a customer or movie with a
+large share of the rows causes no skewed join; above the limit the customer
+offsets are joined by key with adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def fit_biases(train: DataFrame, movie_damping: float = 25.0, customer_damping:
 
 def predict_biases(rows: DataFrame, mu, movies: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``pred_mean``, ``pred_movie`` and ``prediction`` (unknown offsets count as 0)."""
-    out = rows.join(small_side(movies), "movie_id", "left").join(customers, "customer_id", "left")
+    out = rows.join(small_side(movies), "movie_id", "left").join(small_side(customers), "customer_id", "left")
     bm = F.coalesce(F.col("b_movie"), F.lit(0.0))
     bc = F.coalesce(F.col("b_customer"), F.lit(0.0))
     return out.select(
