@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 def drop_trailing_cr(line: Column) -> Column:
     """Remove exactly one carriage return at the very end of a line."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def line_core(line: Column) -> Column:
     """A line without one trailing carriage return and surrounding spaces and tabs."""
-    return F.regexp_replace(drop_trailing_cr(line), r"\A[ \t]+|[ \t]+\z", "")
+    return F.trim(drop_trailing_cr(line), F.lit(" \t"))
 
 
 def all_digits(s: Column) -> Column:
