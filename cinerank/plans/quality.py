@@ -163,24 +163,27 @@ EXPORT_RATINGS_CSV_SQL = "SELECT movie_id, customer_id, rating, rated_on FROM mo
 
 
 def export_enriched_partitioned(
-    spark: SparkSession, base_dir: str, out_root: str | None = None, spread: int = 8
+    spark: SparkSession, base_dir: str, out_root: str | None = None, rows_per_file: int = 5_000_000
 ) -> DataFrame:
     """Write the joined rows partitioned by source file and rating year; read them back.
 
-    A filter on ``source_file`` or ``rated_year`` over the result prunes
-    partitions at the scan.
+    Rows are range-partitioned on (source_file, rated_year, a random key)
+    before the write: each task then holds one or two partition values and
+    writes about ``rows_per_file`` rows, and a value holding a large share
+    of the rows is split over many tasks instead of one. A filter on
+    ``source_file`` or ``rated_year`` over the result prunes partitions at
+    the scan.
     """
     store = _store(spark, out_root, "export_enriched_partitioned")
-    joined = enrich(tables.movie_ratings(spark, base_dir), tables.movie_titles(spark, base_dir))
+    ratings = tables.movie_ratings(spark, base_dir)
+    joined = enrich(ratings, tables.movie_titles(spark, base_dir))
     out = joined.withColumn("rated_year", F.year("rated_on").cast("int"))
-    # Group rows of one partition value into ``spread`` tasks: few files per
-    # value, while a value holding a large share of the rows is still split.
-    salt = F.pmod(F.xxhash64("customer_id", "movie_id", "rated_on"), F.lit(spread))
-    out = out.repartition("source_file", "rated_year", salt)
-    path = store.write(out, "enriched_ratings", partition_by=["source_file", "rated_year"])
+    # The row count comes from the Parquet footers, so sizing the write costs no scan.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-ratings.count() // rows_per_file))
+    spread = out.withColumn("_spread", F.rand(7)).repartitionByRange(tasks, "source_file", "rated_year", "_spread")
+    path = store.write(spread.drop("_spread"), "enriched_ratings", partition_by=["source_file", "rated_year"])
     cols = ["movie_id", "customer_id", "rating", "rated_on", "release_year", "title", "source_file", "rated_year"]
-    schema = out.schema
-    back = spark.read.schema(schema).option("basePath", path).parquet(path)
+    back = spark.read.schema(out.schema).option("basePath", path).parquet(path)
     return back.select(*cols)
 
 

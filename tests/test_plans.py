@@ -1,8 +1,9 @@
 """Physical-plan checks: pushdown, pruning, broadcast of the catalog, no Python UDFs."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinerank.plans import evaluation, recommendations, reports
+from cinerank.plans import evaluation, quality, recommendations, reports
 
 
 def plan_text(df) -> str:
@@ -42,3 +43,9 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "WindowGroupLimit" in plan
+
+
+def test_partitioned_export_prunes_partitions(spark, sf001):
+    back = quality.export_enriched_partitioned(spark, sf001)
+    plan = plan_text(back.where((F.col("source_file") == "ratings_2.txt") & (F.col("rated_year") == 2004)))
+    assert "PartitionFilters: [isnotnull(source_file" in plan and "rated_year" in plan.split("PartitionFilters:")[1]
