@@ -21,8 +21,6 @@ from cinerank.sources import blocks
 from cinerank.sources.store import TableStore
 from cinerank.streaming.commits import CommitLog
 
-LINEAGE_COLUMNS = MERGED_COLUMNS + ["_file", "_line"]
-
 
 def line_stream(spark: SparkSession, source_dir: str, max_files: int | None = 1) -> DataFrame:
     reader = spark.readStream.schema(RATING_LINES)

@@ -83,3 +83,10 @@ def test_als_recommendations_exclude_seen_and_match_brute_force(spark, planted):
         assert preds == sorted(preds, reverse=True) and len(lst) == len(expected)
         assert [m for _, m, _ in lst] == [m for _, m in expected]
         assert preds == pytest.approx([-p for p, _ in expected], rel=1e-6)
+
+
+def test_request_statuses_cover_every_request(spark, sf001):
+    requests = tables.rec_requests(spark, sf001)
+    status = rec.request_status(requests, joined_ratings(spark, sf001))
+    assert status.count() == requests.count()
+    assert {r[0] for r in status.select("status").distinct().collect()} <= set(rec.REQUEST_STATUSES)
