@@ -34,33 +34,47 @@ def movie_rating_stats(joined: DataFrame) -> DataFrame:
 
 
 def customer_activity_stats(joined: DataFrame) -> DataFrame:
-    """One row per non-null customer: ratings, distinct movies, mean star, period, files."""
-    return (
-        joined.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.avg(_valid_rating()).alias("mean_rating"),
-            F.min("rated_on").alias("first_on"),
-            F.max("rated_on").alias("last_on"),
-            F.count_distinct("source_file").alias("n_files"),
-        )
+    """One row per non-null customer: ratings, distinct movies, mean star, period, files.
+
+    Two distinct counts in one aggregation would triple every row (Spark's
+    Expand). Instead the distinct files come from a separate, map-side
+    reduced (customer, file) aggregation; both results are hash-partitioned
+    by customer, so joining them needs no further shuffle.
+    """
+    rows = joined.where(F.col("customer_id").isNotNull())
+    main = rows.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.avg(_valid_rating()).alias("mean_rating"),
+        F.min("rated_on").alias("first_on"),
+        F.max("rated_on").alias("last_on"),
+    )
+    files = rows.select("customer_id", "source_file").distinct().groupBy("customer_id").agg(
+        F.count("source_file").alias("n_files")
+    )
+    return main.join(files, "customer_id").select(
+        "customer_id", "n_rows", "n_movies", "mean_rating", "first_on", "last_on", "n_files"
     )
 
 
 def rating_file_profile(joined: DataFrame) -> DataFrame:
-    """One row per source file: rows, customers, movies, in-range mean/spread, dates."""
+    """One row per source file: rows, customers, movies, in-range mean/spread, dates.
+
+    Each distinct count runs as its own single-distinct aggregation (keyed by
+    file and value, so a hot file is spread); the per-file results are tiny.
+    """
     valid = _valid_rating()
-    return joined.groupBy("source_file").agg(
+    main = joined.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("customer_id").alias("n_customers"),
-        F.count_distinct("movie_id").alias("n_movies"),
         F.avg(valid).alias("mean_rating"),
         F.stddev_samp(valid).alias("stddev"),
         F.min("rated_on").alias("first_on"),
         F.max("rated_on").alias("last_on"),
     )
+    movies = joined.groupBy(F.col("source_file").alias("_file")).agg(F.count_distinct("movie_id").alias("n_movies"))
+    both = main.join(movies, main["source_file"].eqNullSafe(movies["_file"]))
+    return both.select("source_file", "n", "n_customers", "n_movies", "mean_rating", "stddev", "first_on", "last_on")
 
 
 def rating_summary(joined: DataFrame, col: str = "rating") -> DataFrame:
