@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank.plans import models
 from cinerank.plans.common import joined_ratings
+from tests.conftest import data_root
 from tests.helpers import duck
 
 def test_train_evaluate_counts_and_errors(spark, sf0001):
@@ -62,3 +63,20 @@ def test_recommendations_skip_rated_movies(spark, sf0001):
         preds = [p for _, p in lst]
         assert preds == sorted(preds, reverse=True)
     assert recs.agg(F.max("rank")).collect()[0][0] <= 10
+
+
+def test_request_answers_on_odd_rows(spark):
+    base = f"{data_root()}/odd"
+    answers = models.als_recommend_requests(spark, base)
+    seen = joined_ratings(spark, base).select("customer_id", "movie_id")
+    assert answers.join(seen, ["customer_id", "movie_id"], "left_semi").count() == 0
+    requests = {r["request_id"]: r["top_n"] for r in spark.read.parquet(f"{base}/rec_requests.parquet").collect()}
+    per = {}
+    for r in answers.collect():
+        per.setdefault(r["request_id"], []).append((r["rank"], r["prediction"]))
+    for rid, lst in per.items():
+        lst.sort()
+        assert [k for k, _ in lst] == list(range(1, len(lst) + 1))
+        assert requests[rid] is not None and len(lst) <= requests[rid]
+        preds = [p for _, p in lst]
+        assert preds == sorted(preds, reverse=True)
