@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.stars import clamp, to_class
 from cinerank.operators.joins import small_side
+from cinerank.operators.rows import with_row_index
 from cinerank.sources.store import materialize
 from cinerank.schemas import STARS
 
@@ -83,15 +84,37 @@ def star_accuracy(scored: DataFrame, pred: str = "prediction", label: str = "rat
 
 
 def prediction_quartiles(scored: DataFrame, value: str = "clamped", label: str = "rating") -> DataFrame:
-    """Per actual star: rows, min, quartiles (linear interpolation) and max."""
-    v = F.col(value)
-    return scored.groupBy(label).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q1"),
-        F.percentile(v, 0.5).alias("median"),
-        F.percentile(v, 0.75).alias("q3"),
-        F.max(v).alias("max"),
+    """Per actual star: rows, min, quartiles (linear interpolation) and max.
+
+    The rows are numbered by star and value, and only the few rows that a
+    quartile lies on or between are looked up, so no star's values are
+    gathered in one place.
+    """
+    rows = scored.select(F.col(label).alias("label"), F.col(value).alias("value"))
+    stats = rows.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value").alias("held"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
+    numbered = with_row_index(rows.where("value IS NOT NULL"), [F.col("label"), F.col("value")], "row_no")
+    firsts = numbered.groupBy("label").agg(F.min("row_no").alias("first"))
+    stats = materialize(
+        stats.alias("s").join(firsts.alias("f"), F.col("s.label").eqNullSafe(F.col("f.label")), "left").select("s.*", "first"),
+        "spread",
+    )
+    place = lambda part: F.col("first") + (F.col("held") - 1) * part
+    wanted = stats.select(
+        F.explode(F.array(*[f(place(part)) for part in (0.25, 0.5, 0.75) for f in (F.floor, F.ceil)])).alias("row_no")
+    ).distinct()
+    # At most six rows for each star.
+    looked_up = numbered.join(F.broadcast(wanted), "row_no").select("row_no", "value")
+    held = looked_up.agg(F.map_from_entries(F.collect_list(F.struct("row_no", F.col("value").cast("double")))).alias("at"))
+
+    def quartile(part: float) -> Column:
+        low, high = F.col("at")[F.floor(place(part))], F.col("at")[F.ceil(place(part))]
+        return low + (high - low) * (place(part) - F.floor(place(part)))
+
+    return stats.withColumn("at", held.scalar()).select(
+        F.col("label").alias(label), "n", "min",
+        quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"), "max",
     )
 
 

@@ -25,6 +25,10 @@ ITEM = "movie_id"
 LABEL = "rating"
 
 
+#: Training rows of a user or item block, unless ``AlsParams`` sets the number of blocks.
+ROWS_PER_BLOCK = 200_000
+
+
 @dataclass(frozen=True)
 class AlsParams:
     rank: int = 10
@@ -34,8 +38,8 @@ class AlsParams:
     nonnegative: bool = False
     seed: int = 42
     checkpoint_interval: int = 3
-    num_user_blocks: int = 10
-    num_item_blocks: int = 10
+    num_user_blocks: int | None = None
+    num_item_blocks: int | None = None
 
     def with_(self, **kw) -> AlsParams:
         return AlsParams(**{**asdict(self), **kw})
@@ -72,8 +76,8 @@ def estimator(params: AlsParams = AlsParams()) -> ALS:
         nonnegative=params.nonnegative,
         seed=params.seed,
         checkpointInterval=params.checkpoint_interval,
-        numUserBlocks=params.num_user_blocks,
-        numItemBlocks=params.num_item_blocks,
+        numUserBlocks=params.num_user_blocks or 10,
+        numItemBlocks=params.num_item_blocks or 10,
         coldStartStrategy="drop",
     )
 
@@ -82,7 +86,11 @@ def train(train_df: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     """Fit ALS on complete rows; the session's checkpoint folder cuts lineage."""
     checkpoint_root(train_df.sparkSession)
     rows = training_rows(train_df).select(USER, ITEM, F.col(LABEL).cast("float").alias(LABEL))
-    return estimator(params).fit(rows)
+    blocks = -(-rows.count() // ROWS_PER_BLOCK) or 1
+    sized = params.with_(
+        num_user_blocks=params.num_user_blocks or blocks, num_item_blocks=params.num_item_blocks or blocks
+    )
+    return estimator(sized).fit(rows)
 
 
 def score(model: ALSModel, pairs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ fitting and scoring.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALSModel
@@ -23,7 +24,7 @@ from cinerank.operators.profile import describe_columns
 from cinerank.plans.common import JOINED_SQL, first_file_joined, joined_ratings
 from cinerank.plans.recommendations import with_titles
 from cinerank.sources import tables
-from cinerank.sources.store import TableStore, path_exists, work_root, write_marker
+from cinerank.sources.store import TableStore, read_marker, work_root, write_marker
 
 SPLIT_COLUMNS = ["movie_id", "customer_id", "rating", "rated_on", "release_year", "title", "side"]
 
@@ -84,8 +85,10 @@ SPLIT_DESCRIBE_SQL = f"WITH s AS ({SPLIT_RATINGS_TRAIN_TEST_SQL})\n" + "\nUNION
 class TrainedModel:
     """A fitted model with the split it was trained on and its scored test rows."""
 
-    def __init__(self, model: ALSModel, train: DataFrame, test: DataFrame, scored: DataFrame, store: TableStore):
-        self.model, self.train, self.test, self.scored, self.store = model, train, test, scored, store
+    def __init__(
+        self, model: ALSModel, train: DataFrame, test: DataFrame, scored: DataFrame, store: TableStore, path: str
+    ):
+        self.model, self.train, self.test, self.scored, self.store, self.path = model, train, test, scored, store, path
 
     def metrics(self) -> DataFrame:
         """n_train, n_test, n_scored, rmse (test, raw) and train_rmse in one row."""
@@ -108,14 +111,31 @@ class TrainedModel:
 def fit_on_split(
     spark: SparkSession, joined: DataFrame, store: TableStore, params: md.AlsParams = md.AlsParams(), table: str = "split"
 ) -> TrainedModel:
-    """Split ``joined`` (kept rows: customer and rating present), fit on train, score test."""
-    split = write_split(store, md.training_rows(joined), table)
+    """Split ``joined`` (kept rows: customer and rating present), fit on train, score test.
+
+    The split, the model and the scored test rows are kept in the store. A run
+    that was stopped resumes at the first of them that is missing; a fit that
+    was stopped midway starts again, as MLlib cannot continue from old factors.
+    """
+    if store.has(table):
+        split = store.read(table)
+    else:
+        split = write_split(store, md.training_rows(joined).select(md.USER, md.ITEM, md.LABEL), table)
     train = split.where(F.col("side") == "train")
     test = split.where(F.col("side") == "test")
-    model = md.train(train, params)
-    scored = md.score(model, test)
-    store.write(scored, f"{table}_scored")
-    return TrainedModel(model, train, test, store.read(f"{table}_scored"), store)
+    # The marker names the model's folder, so a half-saved model is never read and never in the way.
+    marker = f"{store.root}/{table}_model.done"
+    path = read_marker(spark, marker)
+    if path:
+        model = ALSModel.load(path)
+    else:
+        model = md.train(train, params)
+        path = f"{store.root}/{table}_model_{uuid.uuid4().hex}"
+        model.write().save(path)
+        write_marker(spark, marker, path)
+    if not store.has(f"{table}_scored"):
+        store.write(md.score(model, test), f"{table}_scored")
+    return TrainedModel(model, train, test, store.read(f"{table}_scored"), store, path)
 
 
 def first_file_model(spark: SparkSession, base_dir: str, out_root: str | None, job: str) -> TrainedModel:
@@ -144,10 +164,8 @@ def als_prediction_spread(spark: SparkSession, base_dir: str, out_root: str | No
 def als_model_save_reload(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Save the model, reload it in a new session and score the same test rows again."""
     tm = first_file_model(spark, base_dir, out_root, "als_model_save_reload")
-    path = f"{tm.store.root}/model"
-    tm.model.write().save(path)
     fresh = spark.newSession()
-    reloaded = ALSModel.load(path)
+    reloaded = ALSModel.read().session(fresh).load(tm.path)
     test_again = fresh.read.parquet(tm.store.current_path("split")).where(F.col("side") == "test")
     after = md.score(reloaded, test_again).select("row_id", F.col("prediction").alias("prediction_after"))
     before = tm.scored.select("row_id", "movie_id", "customer_id", "rating", F.col("prediction").alias("prediction_before"))
@@ -263,28 +281,17 @@ def als_full_data_train(spark: SparkSession, base_dir: str, out_root: str | None
 def als_checkpointed_training(
     spark: SparkSession, base_dir: str, out_root: str | None = None, checkpoint_interval: int = 2
 ) -> DataFrame:
-    """Full-data ALS that checkpoints factors every few iterations and resumes a finished fit.
+    """Full-data ALS that checkpoints factors every few iterations and resumes a stopped run.
 
     Inside a fit, MLlib writes the factor RDDs to the shared checkpoint
     folder every ``checkpoint_interval`` iterations, so a lost executor
     recomputes from the last checkpoint rather than from iteration one.
-    Across runs, the fitted model is saved with a completion marker; a rerun
-    with the same ``out_root`` loads it instead of fitting again.
+    A rerun with the same ``out_root`` resumes after the last finished of
+    three steps: split, fit and scoring. A fit that stopped midway restarts.
     """
     store = _store(spark, out_root, "als_checkpointed_training")
-    model_path = f"{store.root}/model"
-    done = f"{store.root}/model.done"
-    resumed = path_exists(spark, done)
-    if resumed:
-        split = store.read("split")
-        train = split.where(F.col("side") == "train")
-        test = split.where(F.col("side") == "test")
-        model = ALSModel.load(model_path)
-        tm = TrainedModel(model, train, test, md.score(model, test), store)
-    else:
-        tm = full_data_model(spark, base_dir, store, md.AlsParams(checkpoint_interval=checkpoint_interval))
-        tm.model.write().overwrite().save(model_path)
-        write_marker(spark, done, "ok")
+    resumed = store.has("split")
+    tm = full_data_model(spark, base_dir, store, md.AlsParams(checkpoint_interval=checkpoint_interval))
     return tm.metrics().select(
         "*", F.lit(checkpoint_interval).alias("checkpoint_interval"), F.lit(resumed).alias("resumed")
     )

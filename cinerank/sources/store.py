@@ -57,11 +57,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (fails if it exists, so markers are write-once)."""
-    fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, False)
+    """Create a small marker file; fails if it exists, so markers are write-once.
+
+    The text is written under another name first and the file then renamed, so
+    a marker never exists without its text.
+    """
+    fs, hpath, jvm = _fs(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    unfinished = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_{hpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(unfinished, hpath):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

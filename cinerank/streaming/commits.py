@@ -29,7 +29,12 @@ class CommitLog:
         return f"{self.table_dir}/_commits/{batch_id:012d}"
 
     def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._marker(batch_id))
+        return batch_id in dict(self.folders())
+
+    def _mark(self, batch_id: int, folder: str) -> None:
+        # An empty marker names no folder and commits nothing; it is left alone and another one written beside it.
+        marker = self._marker(batch_id)
+        write_marker(self.spark, f"{marker}_again" if path_exists(self.spark, marker) else marker, folder)
 
     def commit(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> bool:
         """Write ``df`` as batch ``batch_id`` unless already committed; True when written."""
@@ -37,13 +42,13 @@ class CommitLog:
             return False
         folder = f"{self.table_dir}/batch_{batch_id:012d}_{uuid.uuid4().hex}"
         df.write.mode("errorifexists").format(fmt).save(folder)
-        write_marker(self.spark, self._marker(batch_id), folder)
+        self._mark(batch_id, folder)
         return True
 
     def commit_path(self, batch_id: int, folder: str) -> None:
         """Commit an already written folder (for outputs written by another writer)."""
         if not self.committed(batch_id):
-            write_marker(self.spark, self._marker(batch_id), folder)
+            self._mark(batch_id, folder)
 
     def folders(self) -> list[tuple[int, str]]:
         fs, hpath, jvm = _fs(self.spark, f"{self.table_dir}/_commits")
@@ -51,8 +56,8 @@ class CommitLog:
             return []
         out = []
         for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.isdigit():
+            name = status.getPath().getName().removesuffix("_again")
+            if name.isdigit() and status.getLen():
                 out.append((int(name), read_marker(self.spark, status.getPath().toString())))
         return sorted(out)
 

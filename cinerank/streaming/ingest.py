@@ -1,8 +1,11 @@
 """Continuous ingest of block-format rating files, and their merge into the history.
 
-Files land whole in a folder as Parquet tables of ``(file_name, line_no,
-line)``. Because every micro-batch holds whole files, the batch parser of
-:mod:`cinerank.sources.blocks` applies unchanged inside ``foreachBatch``.
+Files land in a folder as Parquet tables of ``(file_name, line_no, line)``. A
+micro-batch takes everything that has landed, so the parts that one block file
+was written in stay together as long as they appear at once (Spark's writer
+does that: it moves finished parts into place when its job commits). The batch
+parser of :mod:`cinerank.sources.blocks` then applies unchanged inside
+``foreachBatch``. Limit the files of a batch only if each block file is one part.
 Progress is kept by the streaming checkpoint, and every output is committed
 per batch id through :class:`~cinerank.streaming.commits.CommitLog`, so a
 replayed batch is never counted twice and an interrupted one leaves nothing
@@ -22,7 +25,7 @@ from cinerank.sources.store import TableStore
 from cinerank.streaming.commits import CommitLog
 
 
-def line_stream(spark: SparkSession, source_dir: str, max_files: int | None = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(RATING_LINES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -55,7 +58,7 @@ class BlockIngest:
         self.rejects.commit(blocks.rejected_lines(classified), batch_id)
         self.ratings.commit(blocks.accepted_ratings(classified), batch_id)
 
-    def start(self, source_dir: str, checkpoint: str, available_now: bool = True, max_files: int | None = 1):
+    def start(self, source_dir: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
         return _start(line_stream(self.spark, source_dir, max_files), self.process, checkpoint, "block_ingest",
                       available_now)
 
@@ -109,7 +112,7 @@ class HistoryMerge:
         self.counts.commit(merge_counts(written), batch_id)
         self.versions.commit_path(batch_id, path)
 
-    def start(self, source_dir: str, checkpoint: str, available_now: bool = True, max_files: int | None = 1):
+    def start(self, source_dir: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
         return _start(line_stream(self.spark, source_dir, max_files), self.process, checkpoint, "history_merge",
                       available_now)
 

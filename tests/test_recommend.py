@@ -76,6 +76,7 @@ def test_als_recommendations_exclude_seen_and_match_brute_force(spark, planted):
     brute = {}
     for r in model.transform(pairs).collect():
         brute.setdefault(r["customer_id"], []).append((-r["prediction"], r["movie_id"]))
+    assert set(got) == set(range(50))
     for cust, lst in got.items():
         lst.sort()
         preds = [p for _, _, p in lst]
@@ -90,3 +91,13 @@ def test_request_statuses_cover_every_request(spark, sf001):
     status = rec.request_status(requests, joined_ratings(spark, sf001))
     assert status.count() == requests.count()
     assert {r[0] for r in status.select("status").distinct().collect()} <= set(rec.REQUEST_STATUSES)
+
+
+def test_tied_movies_beyond_the_first_answer_are_ranked_by_id(spark):
+    liked = [(1, movie, 5) for movie in range(1, 301)]
+    shared = [(customer, movie, 3 + (customer + movie) % 3) for customer in range(1, 6) for movie in (1001, 1002, 1003)]
+    joined = spark.createDataFrame(liked + shared, "customer_id int, movie_id int, rating int")
+    model = md.train(joined)
+    wants = spark.createDataFrame([(2, 10), (3, 4)], "customer_id int, _k int")
+    got = rec.recommend_unseen(model, joined, wants).orderBy("customer_id", "rank").collect()
+    assert [r["movie_id"] for r in got] == [*range(1, 11), *range(1, 5)]

@@ -90,10 +90,10 @@ def test_history_merge_survives_a_crash_inside_a_batch(spark):
         _land(spark, landing, name, i)
     merge = CrashOnce(spark, root, _history(spark))
     with pytest.raises(Exception):
-        merge.start(f"{landing}/*", f"{root}/_checkpoint").awaitTermination()
+        merge.start(f"{landing}/*", f"{root}/_checkpoint", max_files=1).awaitTermination()
     assert CrashOnce.crashed
     again = HistoryMerge(spark, root, _history(spark))
-    again.start(f"{landing}/*", f"{root}/_checkpoint").awaitTermination()
+    again.start(f"{landing}/*", f"{root}/_checkpoint", max_files=1).awaitTermination()
     batch = blocks.accepted_ratings(blocks.classify_lines(_all_lines(spark)))
     want = mg.merge_ratings(_history(spark), batch).select(*mg.MERGED_COLUMNS)
     assert _rows(again.history()) == _rows(want)
@@ -119,3 +119,22 @@ def test_running_title_counts_equal_batch_counts(spark):
     agg.start_title_counts(spark, f"{landing}/*", titles, store, f"{root}/_checkpoint").awaitTermination()
     got = {r["title"]: (r["n"], r["n_valid"]) for r in store.read("title_counts").collect()}
     assert got == {"One": (4, 4), None: (4, 4)}
+
+
+def test_an_empty_commit_marker_does_not_hide_its_batch(spark):
+    log = CommitLog(spark, _folder())
+    log.commit(spark.range(2), 0)
+    open(f"{log.table_dir}/_commits/{1:012d}", "w").close()
+    assert not log.committed(1)
+    assert log.commit(spark.range(3), 1) is True
+    assert log.commit(spark.range(3), 1) is False
+    assert _rows(log.read("id bigint")) == [(0,), (0,), (1,), (1,), (2,)]
+
+
+def test_a_block_file_that_lands_in_parts_keeps_its_headers(spark):
+    root, landing = _folder(), _folder()
+    lines = _all_lines(spark).repartitionByRange(4, "file_name", "line_no")
+    lines.write.parquet(f"{landing}/0000")
+    ingest = BlockIngest(spark, root)
+    ingest.start(f"{landing}/*", f"{root}/_checkpoint").awaitTermination()
+    assert _rows(ingest.flat_ratings()) == _rows(blocks.accepted_ratings(blocks.classify_lines(_all_lines(spark))))
