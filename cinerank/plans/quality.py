@@ -22,16 +22,15 @@ def _store(spark, out_root, job):
 def validate_rating_history(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Every history row with its first defect (null when valid).
 
-    Writes the labelled rows once, then the clean rows and the quarantine
-    (rows with a reason) as two tables derived from that written copy.
+    Writes each row once, either to the clean table or to the quarantine
+    (rows with a reason), and returns both.
     """
     store = _store(spark, out_root, "validate_rating_history")
     labelled = q.validate_ratings(tables.movie_ratings(spark, base_dir), tables.movie_titles(spark, base_dir))
-    store.write(labelled, "labelled_ratings")
-    written = store.read("labelled_ratings")
-    store.write(written.where(F.col("reason").isNull()).drop("reason"), "clean_ratings")
-    store.write(written.where(F.col("reason").isNotNull()), "quarantined_ratings")
-    return written
+    store.write(labelled.where(F.col("reason").isNull()).drop("reason"), "clean_ratings")
+    store.write(labelled.where(F.col("reason").isNotNull()), "quarantined_ratings")
+    clean = store.read("clean_ratings").withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(store.read("quarantined_ratings"))
 
 
 VALIDATE_RATING_HISTORY_SQL = """
