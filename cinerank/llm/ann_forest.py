@@ -50,8 +50,9 @@ def forest_search(queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, query_
             prefix = asked[:, t] >> cut << cut
             low[cut, t] = np.searchsorted(codes, prefix)
             high[cut, t] = np.searchsorted(codes, prefix + (1 << cut))
-    sizes = (high - low).sum(axis=1, dtype=np.int64)
-    enough = sizes >= max(share * len(ids), k + 1)
+    sizes = high - low
+    # One tree's range has no repeats: it shows that there are k rows besides the query's own.
+    enough = (sizes.sum(axis=1, dtype=np.int64) >= share * len(ids)) & (sizes.max(axis=1) > k)
     enough[BITS] = True
     level = enough.argmax(axis=0)
 
