@@ -4,7 +4,8 @@
 ``b_movie = sum(r - mu) / (movie_damping + n_movie)`` and
 ``b_customer = sum(r - mu - b_movie) / (customer_damping + n_customer)``.
 It is the usual reference point for a factorisation model on rating data:
-three aggregations, no iteration. The offset tables are broadcast after a
+three aggregations, no iteration. Each offset table is written once and then
+read by its size check and its joins. The offset tables are broadcast after a
 size check (movie offsets are catalog-sized), so a customer or movie with a
 large share of the rows causes no skewed join; above the limit the customer
 offsets are joined by key with adaptive skew handling.
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.joins import small_side
+from cinerank.sources.store import materialize
 
 
 def fit_biases(train: DataFrame, movie_damping: float = 25.0, customer_damping: float = 10.0):
@@ -24,13 +26,14 @@ def fit_biases(train: DataFrame, movie_damping: float = 25.0, customer_damping:
     movies = train.groupBy("movie_id").agg(
         (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + F.lit(movie_damping))).alias("b_movie")
     )
+    movies = materialize(movies, "movie_offsets")
     with_movie = train.join(small_side(movies), "movie_id")
     customers = with_movie.groupBy("customer_id").agg(
         (F.sum(F.col("rating") - mu - F.col("b_movie")) / (F.count(F.lit(1)) + F.lit(customer_damping))).alias(
             "b_customer"
         )
     )
-    return mu, movies, customers
+    return mu, movies, materialize(customers, "customer_offsets")
 
 
 def predict_biases(rows: DataFrame, mu, movies: DataFrame, customers: DataFrame) -> DataFrame:

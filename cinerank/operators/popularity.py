@@ -4,11 +4,13 @@ star breakdowns, star shares, concentration and title-level lookups.
 Titles are grouped exactly as stored, so catalog ids sharing a title merge
 (pass ``by='movie_id'`` where a report should keep ids apart). All counts
 are one aggregation each; the per-group top-k runs on the aggregated rows.
+Where a report takes ``weight``, its input may be counted already: the column
+says how many rating rows each row stands for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions import calendar as cal
@@ -19,9 +21,15 @@ from cinerank.operators.ranking import by_count_then_title, top_k
 from cinerank.schemas import STARS
 
 
-def most_rated_titles(joined: DataFrame, k: int = 10) -> DataFrame:
+def _rows(weight: str | None, where: Column | None = None) -> Column:
+    """Number of rating rows, of those that meet ``where`` if given."""
+    one = F.col(weight) if weight else F.lit(1)
+    return F.coalesce(F.sum(one if where is None else F.when(where, one)), F.lit(0)).cast("long")
+
+
+def most_rated_titles(joined: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
     """The ``k`` titles with the most joined rows: rank, title, n."""
-    counts = joined.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    counts = joined.groupBy("title").agg(_rows(weight).alias("n"))
     return top_k(counts, by_count_then_title(), k).select("rank", "title", "n")
 
 
@@ -34,24 +42,24 @@ def most_rated_movie_ids(joined: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "movie_id", "title", "n")
 
 
-def title_star_counts(joined: DataFrame) -> DataFrame:
+def title_star_counts(joined: DataFrame, weight: str | None = None) -> DataFrame:
     """Per title: total joined rows and ``rating_1``..``rating_5`` (0 when none)."""
-    stars = [F.count_if(F.col("rating") == F.lit(s)).alias(f"rating_{s}") for s in STARS]
-    return joined.groupBy("title").agg(F.count(F.lit(1)).alias("total"), *stars)
+    stars = [_rows(weight, F.col("rating") == F.lit(s)).alias(f"rating_{s}") for s in STARS]
+    return joined.groupBy("title").agg(_rows(weight).alias("total"), *stars)
 
 
-def top_title_star_breakdown(joined: DataFrame, k: int = 10) -> DataFrame:
+def top_title_star_breakdown(joined: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
     """Star-by-star counts of the ``k`` most-rated titles, in one aggregation."""
-    ranked = top_k(title_star_counts(joined), by_count_then_title("total"), k)
+    ranked = top_k(title_star_counts(joined, weight), by_count_then_title("total"), k)
     return ranked.select("rank", "title", "total", *[f"rating_{s}" for s in STARS])
 
 
-def top_titles_per_star(joined: DataFrame, k: int = 50) -> DataFrame:
+def top_titles_per_star(joined: DataFrame, k: int = 50, weight: str | None = None) -> DataFrame:
     """For each star 1..5, the ``k`` titles with the most rows of that star."""
     counts = (
         joined.where(in_range(F.col("rating")))
         .groupBy("rating", "title")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(_rows(weight).alias("n"))
     )
     return top_k(counts, by_count_then_title(), k, partition_by=["rating"]).select(
         "rating", "rank", "title", "n"
@@ -82,9 +90,9 @@ def top_titles_by_mean_rating(joined: DataFrame, k: int = 10, min_ratings: int =
     return top_k(stats, order, k).select("rank", "title", "n", "mean")
 
 
-def star_rating_shares(joined: DataFrame) -> DataFrame:
+def star_rating_shares(joined: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per rating value (out-of-range and null included) and its percentage."""
-    counts = joined.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    counts = joined.groupBy("rating").agg(_rows(weight).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     return counts.select("rating", "n", (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
@@ -165,19 +173,19 @@ def shared_title_groups(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def by_weekday(joined: DataFrame) -> DataFrame:
+def by_weekday(joined: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per ISO weekday (Monday = 1), with the short English name."""
     d = F.col("rated_on")
     return joined.groupBy(cal.day_no(d).alias("day_no"), cal.weekday_name(d).alias("weekday")).agg(
-        F.count(F.lit(1)).alias("n")
+        _rows(weight).alias("n")
     )
 
 
-def by_month(joined: DataFrame) -> DataFrame:
+def by_month(joined: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per calendar month pooled over years, with the English month name."""
     d = F.col("rated_on")
     return joined.groupBy(cal.month_no(d).alias("month_no"), cal.month_name(d).alias("month")).agg(
-        F.count(F.lit(1)).alias("n")
+        _rows(weight).alias("n")
     )
 
 

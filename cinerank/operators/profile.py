@@ -89,6 +89,21 @@ def rating_summary(joined: DataFrame, col: str = "rating") -> DataFrame:
     )
 
 
+def rating_summary_of_counts(counts: DataFrame, weight: str = "n", col: str = "rating") -> DataFrame:
+    """``rating_summary`` of whole numbers that were counted already: each row stands for ``weight`` values."""
+    c, w = F.col(col).cast("decimal(19,0)"), F.when(F.col(col).isNotNull(), F.col(weight))
+    sums = counts.agg(
+        F.coalesce(F.sum(w), F.lit(0)).alias("n"),
+        F.sum(c * w).cast("double").alias("s"),
+        F.sum(c * c * w).cast("double").alias("s2"),
+        F.min(col).alias("min"),
+        F.max(col).alias("max"),
+    )
+    n, s = F.col("n"), F.col("s")
+    variance = F.try_divide(F.col("s2") - F.try_divide(s * s, n), n - 1)
+    return sums.select("n", F.try_divide(s, n).alias("mean"), F.sqrt(variance).alias("stddev"), "min", "max")
+
+
 def describe_columns(df: DataFrame, group_col: str, numeric: list[str], other: list[str]) -> DataFrame:
     """Typed ``describe`` per group: one row per (group, column).
 

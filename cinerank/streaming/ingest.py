@@ -15,15 +15,16 @@ visible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinerank.operators.merge import MERGED_COLUMNS, merge_counts, merge_ratings, upsert_merged
+from cinerank.operators.merge import MERGED_COLUMNS, latest_of_batch, merge_ratings, upsert_merged
 from cinerank.schemas import RATING_LINES
 from cinerank.sources import blocks
 from cinerank.sources.store import TableStore
 from cinerank.streaming.commits import CommitLog
 
+DELTA_SCHEMA = "movie_id int, customer_id int, rated_on date, file_name string, line_no bigint, rating int"
+
 
 def line_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(RATING_LINES)
@@ -73,12 +74,11 @@ class BlockIngest:
 class HistoryMerge:
     """Continuous upsert of arriving block files into a versioned rating history.
 
-    Each batch ingests its files, merges them into the current history (the
-    first batch de-duplicates the raw history; later ones only re-merge the
-    pairs their files touch) and writes the result as a new history version; committing the batch marker
-    makes that version current, so each file's merge is atomic. A batch
-    replayed after a crash before its marker starts again from the same
-    current version; after the marker it is skipped.
+    A batch stores the latest row of each pair in its files as a small delta, and
+    its commit marker makes the delta part of the history. So a batch counts as a
+    whole or not at all, and its cost depends on the batch and not on the history.
+    ``history`` merges the newest published version with the deltas after it;
+    ``publish`` writes that result as the next version.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial_history: DataFrame):
@@ -86,38 +86,40 @@ class HistoryMerge:
         self.root = root.rstrip("/")
         self.initial = initial_history
         self.versions = CommitLog(spark, f"{self.root}/history")
+        self.deltas = CommitLog(spark, f"{self.root}/deltas")
         self.ingest = BlockIngest(spark, f"{self.root}/ingest")
-        self.counts = CommitLog(spark, f"{self.root}/merge_counts")
-
-    def current(self) -> DataFrame:
-        path = self.versions.latest()
-        if path is None:
-            return self.initial
-        return self.spark.read.parquet(path)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        if self.versions.committed(batch_id):
+        if self.deltas.committed(batch_id):
             return
         self.ingest.process(lines, batch_id)
         accepted = self.spark.read.parquet(dict(self.ingest.ratings.folders())[batch_id])
-        path = self.versions.latest()
-        if path is None:
-            merged = merge_ratings(self.initial, accepted)
-        else:
-            merged = upsert_merged(self.spark.read.parquet(path), accepted)
-        folder = f"{self.root}/history_v{batch_id:012d}"
-        store = TableStore(self.spark, folder)
-        path = store.write(merged, "rows")
-        written = self.spark.read.parquet(path)
-        self.counts.commit(merge_counts(written), batch_id)
-        self.versions.commit_path(batch_id, path)
+        self.deltas.commit(latest_of_batch(accepted), batch_id)
 
     def start(self, source_dir: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):
         return _start(line_stream(self.spark, source_dir, max_files), self.process, checkpoint, "history_merge",
                       available_now)
 
+    def _merged(self) -> DataFrame:
+        published = self.versions.folders()
+        last = published[-1][0] if published else -1
+        folders = [path for batch_id, path in self.deltas.folders() if batch_id > last]
+        if published and not folders:
+            return self.spark.read.parquet(published[-1][1])
+        if not folders:
+            batch = self.spark.createDataFrame([], DELTA_SCHEMA)
+        else:
+            batch = self.spark.read.schema(DELTA_SCHEMA).parquet(*folders)
+        if published:
+            return upsert_merged(self.spark.read.parquet(published[-1][1]), batch)
+        return merge_ratings(self.initial, batch)
+
+    def publish(self) -> None:
+        """Write the history up to the last committed batch as a version, unless there is one."""
+        batches = self.deltas.folders()
+        if batches:
+            self.versions.commit(self._merged(), batches[-1][0])
+
     def history(self) -> DataFrame:
-        current = self.current()
-        if "origin" not in current.columns:
-            current = current.withColumn("origin", F.lit("history"))
-        return current.select(*MERGED_COLUMNS)
+        """One row per movie and customer over the initial history and all committed batches."""
+        return self._merged().select(*MERGED_COLUMNS)

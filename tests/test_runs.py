@@ -1,9 +1,14 @@
 """End-to-end runs: stage counts equal the single jobs, and reruns resume or replace."""
 
+import os
 import tempfile
 
-from cinerank.plans import ingest, models, runs
+import pytest
+
+from cinerank.plans import ingest, models, reports, runs
 from cinerank.sources.store import TableStore
+from tests.conftest import data_root
+from tests.helpers import DATASETS, assert_same_rows, rows_of_spark
 
 
 def _fresh():
@@ -19,6 +24,16 @@ def test_report_run_counts_match_jobs_and_rerun_replaces(spark, sf0001):
     assert TableStore(spark, root).current_path("most_rated_titles").endswith("v000002")
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_every_report_equals_its_own_job(spark, dataset):
+    base, root = os.path.join(data_root(), dataset), _fresh()
+    names = [r["report"] for r in runs.ratings_report_run(spark, base, root).collect()]
+    assert len(names) == 7
+    for name in names:
+        want = getattr(reports, name)(spark, base)
+        assert_same_rows(rows_of_spark(TableStore(spark, root).read(name).select(*want.columns)), rows_of_spark(want))
+
+
 def test_refresh_counts_and_resume(spark, sf0001):
     root = _fresh()
     first = {r["stage"]: r["n_rows"] for r in runs.quarterly_refresh_run(spark, sf0001, root).collect()}

@@ -10,7 +10,7 @@ from cinerank.sources import blocks
 from cinerank.sources.store import TableStore
 from cinerank.streaming import aggregates as agg
 from cinerank.streaming.commits import CommitLog
-from cinerank.streaming.ingest import BlockIngest, HistoryMerge
+from cinerank.streaming.ingest import DELTA_SCHEMA, BlockIngest, HistoryMerge
 
 HISTORY = [
     (1, 100, 3, dt.date(2005, 1, 1), "ratings_1.txt"),
@@ -44,6 +44,10 @@ def _history(spark):
     return spark.createDataFrame(HISTORY, "movie_id int, customer_id int, rating int, rated_on date, source_file string")
 
 
+def _no_ratings(spark):
+    return spark.createDataFrame([], DELTA_SCHEMA)
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -63,23 +67,23 @@ def test_block_ingest_across_restart_counts_each_line_once(spark):
 
 
 class CrashOnce(HistoryMerge):
-    """Fails after writing a batch's new version but before committing it."""
+    """Fails after writing a batch's delta but before committing it."""
 
     crashed = False
 
     def process(self, lines, batch_id):
         if batch_id == 1 and not CrashOnce.crashed:
-            original = self.versions.commit_path
+            original = self.deltas._mark
 
             def fail(batch, folder):
                 CrashOnce.crashed = True
                 raise RuntimeError("simulated crash before the commit")
 
-            self.versions.commit_path = fail
+            self.deltas._mark = fail
             try:
                 super().process(lines, batch_id)
             finally:
-                self.versions.commit_path = original
+                self.deltas._mark = original
         else:
             super().process(lines, batch_id)
 
@@ -97,7 +101,23 @@ def test_history_merge_survives_a_crash_inside_a_batch(spark):
     batch = blocks.accepted_ratings(blocks.classify_lines(_all_lines(spark)))
     want = mg.merge_ratings(_history(spark), batch).select(*mg.MERGED_COLUMNS)
     assert _rows(again.history()) == _rows(want)
-    assert [b for b, _ in again.versions.folders()] == [0, 1, 2]
+    assert [b for b, _ in again.deltas.folders()] == [0, 1, 2]
+    again.publish()
+    assert _rows(again.history()) == _rows(want)
+
+
+def test_published_history_takes_in_later_batches_once(spark):
+    root, landing = _folder(), _folder()
+    merge = HistoryMerge(spark, root, _history(spark))
+    assert _rows(merge.history()) == _rows(mg.merge_ratings(_history(spark), _no_ratings(spark)).select(*mg.MERGED_COLUMNS))
+    for i, name in enumerate(sorted(FILES)):
+        _land(spark, landing, name, i)
+        merge.start(f"{landing}/*", f"{root}/_checkpoint").awaitTermination()
+        merge.publish()
+        merge.publish()
+    batch = blocks.accepted_ratings(blocks.classify_lines(_all_lines(spark)))
+    assert _rows(merge.history()) == _rows(mg.merge_ratings(_history(spark), batch).select(*mg.MERGED_COLUMNS))
+    assert [b for b, _ in merge.versions.folders()] == [0, 1, 2]
 
 
 def test_commit_log_skips_a_replayed_batch(spark):
