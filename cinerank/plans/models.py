@@ -336,6 +336,12 @@ def als_recommend_requests(spark: SparkSession, base_dir: str, out_root: str | N
     )
 
 
+def recommendation_hit_rate(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Whether the first-file model's top ten finds more liked test titles than the most-rated titles do."""
+    tm = first_file_model(spark, base_dir, out_root, "recommendation_hit_rate")
+    return rec.hit_rate(tm.model, tm.train, tm.test)
+
+
 def bias_baseline_evaluate(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Test RMSE of the global mean, mean + movie offset and full bias baseline on the first file.
 
