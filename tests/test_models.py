@@ -21,6 +21,20 @@ def test_train_evaluate_counts_and_errors(spark, sf0001):
     assert math.isfinite(row["rmse"]) and math.isfinite(row["train_rmse"])
 
 
+def test_full_data_model_counts_every_row_and_beats_the_mean(spark, sf0001):
+    row = models.als_full_data_train(spark, sf0001).collect()[0]
+    split = models.SPLIT_RATINGS_TRAIN_TEST_SQL.replace("WHERE source_file = 'ratings_1.txt'", "")
+    n_train, n_test, n_scored, mean_error = duck(sf0001).sql(f"""
+        WITH s AS (SELECT * FROM ({split}) WHERE customer_id IS NOT NULL AND rating IS NOT NULL),
+          t AS (SELECT * FROM s WHERE side = 'train')
+        SELECT (SELECT count(*) FROM t), count(*),
+          count_if(customer_id IN (SELECT customer_id FROM t) AND movie_id IN (SELECT movie_id FROM t)),
+          (SELECT stddev_pop(rating) FROM t)
+        FROM s WHERE side = 'test'""").fetchall()[0]
+    assert (row["n_train"], row["n_test"], row["n_scored"]) == (n_train, n_test, n_scored)
+    assert row["train_rmse"] < mean_error
+
+
 def test_grid_search_flags_one_best(spark, sf0001):
     rows = models.als_hyperparameter_search(spark, sf0001).collect()
     assert len(rows) == 9 and sum(r["best"] for r in rows) == 1
