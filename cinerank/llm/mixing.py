@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.llm.text import word_count
+from cinerank.llm.text import row_key, word_count
 from cinerank.sources.store import materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -32,22 +32,25 @@ BUCKETS = 4096
 #: Relative weight of a source at the start and the end of the run; it changes evenly in between.
 Schedule = tuple[float, float]
 STEADY: Schedule = (1.0, 1.0)
+#: Schedules that sources take in turn, as they take the weights: steady, coming in, fading out.
+CURRICULUM: tuple[Schedule, ...] = (STEADY, (0.5, 1.5), (1.5, 0.5))
 
 
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = WEIGHTS, mix_share: float = MIX_SHARE, max_passes: int = MAX_PASSES
 ) -> DataFrame:
-    """``source, source_size, target`` from one row per source with ``source, source_size``.
+    """``source, source_size, target, turn`` from one row per source with ``source, source_size``.
 
     Sources take the weights in turn, in code point order with null last. The
     budget of ``mix_share`` times all sizes is shared by weight; a source never
-    gets more than ``max_passes`` times its size.
+    gets more than ``max_passes`` times its size. ``turn`` numbers the sources from 0.
 
     The table has one row per source, so ordering it takes one small task.
     """
-    turn = F.pmod(F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1, F.lit(len(weights)))
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     cap = F.col("source_size") * F.lit(float(max_passes))
-    weighed = sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn + 1)).withColumn("cap", cap)
+    weight = F.get(F.array(*map(F.lit, weights)), F.pmod("turn", F.lit(len(weights))))
+    weighed = sizes.withColumn("turn", turn).withColumn("weight", weight).withColumn("cap", cap)
     # Sources reach their caps in the order of cap / weight. Once those before a source
     # are full, the rest is shared by the weights from that source on; the source is
     # full too if its share is above its cap.
@@ -61,7 +64,7 @@ def source_targets(
     # Counting a source as full that isn't lowers the level, so the first open source has the highest.
     shared = F.max(F.when(~F.col("full"), F.col("level"))).over(everything)
     target = F.when(F.col("full"), F.col("cap")).otherwise(shared * F.col("weight"))
-    return levelled.select("source", "source_size", target.alias("target"))
+    return levelled.select("source", "source_size", target.alias("target"), "turn")
 
 
 def _position(share: Column, start: Column, end: Column) -> Column:
@@ -74,29 +77,28 @@ def _position(share: Column, start: Column, end: Column) -> Column:
     return asked / (start + F.sqrt(F.greatest(start * start + (end - start) * asked, F.lit(0.0))))
 
 
-def mix(
-    df: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
+def _keyed(df: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """``key, row, text, source``: the rows of ``df`` as the mix sees them."""
+    return df.select(
+        row_key(id_col, text_col, source_col).alias("key"),
+        F.struct("*").alias("row"),
+        F.col(text_col).alias("text"),
+        F.col(source_col).alias("source"),
+    )
+
+
+def _plan(
+    keyed: DataFrame,
     weights: Sequence[float] = WEIGHTS,
     mix_share: float = MIX_SHARE,
     max_passes: int = MAX_PASSES,
+    curriculum: Sequence[Schedule] = CURRICULUM,
     schedules: Mapping[str, Schedule] | None = None,
 ) -> DataFrame:
-    """``<id>, size, source_size, target, taken, positions`` for every row of ``df``.
-
-    Sizes are in words. A document is taken whole, once for each entry of
-    ``positions`` (its places in the run, 0 to 1): as often as its place in the
-    source's queue falls before the source's target, rounded to the nearer end
-    of the document. ``taken`` is its size times that number. A document without
-    words is never taken. ``schedules`` gives start and end weights by source;
-    others are steady. Equal rows may swap places; the result is the same on
-    every run. Null ids and null sources are ordinary values.
-    """
+    """``key, size, source_size, target, taken, positions`` for every row; see ``mix``."""
     rows = materialize(
-        df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-        .withColumn("turn", F.xxhash64("id", "size", F.lit("queue")))
+        keyed.select("key", "source", word_count(F.col("text")).alias("size"))
+        .withColumn("turn", F.xxhash64("key", F.lit("queue")))
         .withColumn("bucket", F.pmod("turn", F.lit(BUCKETS)).cast("int")),
         "sizes",
     )
@@ -106,16 +108,17 @@ def mix(
     targets = source_targets(
         buckets.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weights, mix_share, max_passes
     )
-    given = F.lit(None).cast("array<double>")
-    for name, (start, end) in (schedules or {}).items():
-        given = F.when(F.col("source") == name, F.array(F.lit(float(start)), F.lit(float(end)))).otherwise(given)
+    pair = lambda schedule: F.array(*[F.lit(float(x)) for x in schedule])
+    schedule = F.get(F.array(*map(pair, curriculum)), F.pmod("turn", F.lit(len(curriculum))))
+    for name, own in (schedules or {}).items():
+        schedule = F.when(F.col("source") == name, pair(own)).otherwise(schedule)
     plan = materialize(
         buckets.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
-        .select("b.source", "bucket", "ahead", "source_size", "target")
-        .withColumn("schedule", F.coalesce(given, F.array(*map(F.lit, STEADY)))),
+        .select("b.source", "bucket", "ahead", "source_size", "target", "turn")
+        .withColumn("schedule", schedule),
         "plan",
     )
-    inside = Window.partitionBy("source", "bucket").orderBy("turn", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "bucket").orderBy("turn", "key").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     joined = placed.alias("r").join(
         plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.bucket") == F.col("p.bucket"))
@@ -127,7 +130,7 @@ def mix(
         taken, lambda place: _position(place / F.col("target"), F.col("schedule")[0], F.col("schedule")[1])
     )
     return joined.select(
-        F.col("id").alias(id_col),
+        "key",
         "size",
         "source_size",
         "target",
@@ -136,14 +139,31 @@ def mix(
     )
 
 
-def in_training_order(df: DataFrame, id_col: str = "doc_id", **params) -> DataFrame:
-    """The rows of ``df`` that the mix takes, as often as it takes them, sorted by position.
+def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **params) -> DataFrame:
+    """``<id>, size, source_size, target, taken, positions`` for every row of ``df``.
+
+    Sizes are in words. A document is taken whole, once for each entry of
+    ``positions`` (its places in the run, 0 to 1): as often as its place in the
+    source's queue falls before the source's target, rounded to the nearer end
+    of the document. ``taken`` is its size times that number. A document without
+    words is never taken. Equal rows may swap places; the result is the same on
+    every run. Null ids and null sources are ordinary values.
+
+    ``params``: ``weights``, ``mix_share``, ``max_passes`` and ``curriculum``
+    replace this module's constants; ``schedules`` names the start and end
+    weights of single sources, the others take those of ``curriculum`` in turn.
+    """
+    plan = _plan(_keyed(df, id_col, text_col, source_col), **params)
+    return plan.select(F.col("key.id").alias(id_col), "size", "source_size", "target", "taken", "positions")
+
+
+def in_training_order(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **params) -> DataFrame:
+    """The rows of ``df`` that ``mix`` takes, as often as it takes them, sorted by position.
 
-    Documents are named by id: of rows that repeat an id, one stands for all
-    and is taken as often as they are together. Rows without an id are left out.
+    Of rows with the same id, text and source, one stands for all and is taken
+    as often as they are together. Rows without an id take part like others.
     """
-    known = df.where(F.col(id_col).isNotNull())
-    plan = mix(known, id_col, **params).select(F.col(id_col).alias("_id"), F.explode("positions").alias("_at"))
-    whole = known.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id")).dropDuplicates(["_id"])
-    ordered = whole.join(plan, "_id").repartitionByRange("_at", "_id").sortWithinPartitions("_at", "_id")
-    return ordered.select("_row.*")
+    keyed = _keyed(df, id_col, text_col, source_col)
+    places = _plan(keyed, **params).select("key", F.explode("positions").alias("at"))
+    ordered = keyed.select("row", "key").dropDuplicates(["key"]).join(places, "key")
+    return ordered.repartitionByRange("at", "key").sortWithinPartitions("at", "key").select("row.*")

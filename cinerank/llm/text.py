@@ -30,6 +30,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def row_key(id_col: str, *others: str) -> Column:
+    """A key that only rows with the same id and the same ``others`` share.
+
+    It tells rows apart that lack an id or repeat one. Keys sort by id, those without one last.
+    """
+    return F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*others).alias("content"))
+
+
 def map_column(
     df: DataFrame, column: str, keep: Sequence[str], fields: str, make: Callable[[], Callable[[object], tuple]]
 ) -> DataFrame:

@@ -48,7 +48,8 @@ def url_key(url: str | None) -> str:
     """Sort key of a URL: reversed host, then port, path and query. A missing URL has the key ``-``."""
     if url is None:
         return "-"
-    clean = re.sub(r"\s", lambda m: "%%%02X" % ord(m[0]), url.strip())
+    # Line breaks are encoded before anything is trimmed: records hold them in that form.
+    clean = re.sub(r"\s", lambda m: "%%%02X" % ord(m[0]), url.strip(" "))
     try:
         parts = urlsplit(clean)
         host, port = parts.hostname, parts.port
