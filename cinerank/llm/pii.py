@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -35,7 +37,8 @@ _FEWEST_EXAMPLES = 20
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match starts with a whole run of digits and never gives digits back, so long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9][\x20().0-9-]{5,}[0-9]")
@@ -85,6 +88,18 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def overlap_test(known: list[Span]) -> Callable[[Span], bool]:
+    """A function that tells whether a span overlaps any of ``known``, which are in order of their starts."""
+    starts = [s[1] for s in known]
+    reach = list(accumulate((s[2] for s in known), max))
+
+    def overlaps(span: Span) -> bool:
+        before = bisect_left(starts, span[2])
+        return before > 0 and reach[before - 1] > span[1]
+
+    return overlaps
+
+
 def proposals(text: str) -> list[Span]:
     """Anything that might be a number or an address of a person."""
     found = [("number", *m.span()) for m in _NUMBER.finditer(text) if len(_digits(m[0])) >= 7]
@@ -161,8 +176,7 @@ def train(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_tex
     def make() -> Callable[[str | None], tuple]:
         def examples(text: str | None) -> tuple:
             text = text or ""
-            known = strict_spans(text)
-            overlaps = lambda s: any(k[1] < s[2] and s[1] < k[2] for k in known)
+            overlaps = overlap_test(strict_spans(text))
             return ([{"label": float(overlaps(s)), "features": format_features(text, s)} for s in proposals(text)],)
 
         return examples
@@ -192,9 +206,8 @@ def find_all(text: str | None, judge: Judge) -> tuple[list[Span], list[Span]]:
     """The strict findings, and these with the accepted proposals that overlap none of them."""
     text = text or ""
     strict = strict_spans(text)
-    added = [
-        s for s in proposals(text) if not any(k[1] < s[2] and s[1] < k[2] for k in strict) and judge.accepts(format_features(text, s))
-    ]
+    overlaps = overlap_test(strict)
+    added = [s for s in proposals(text) if not overlaps(s) and judge.accepts(format_features(text, s))]
     return strict, sorted(strict + added, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import components
-from cinerank.llm.text import map_column
+from cinerank.llm.text import map_column, row_key
 from cinerank.sources.store import materialize
 
 SHINGLE_WORDS = 3
@@ -140,13 +140,12 @@ def near_duplicates(
 
 
 def keep_one_per_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **params) -> DataFrame:
-    """The rows of ``df``, one document from each group of near duplicates.
+    """The rows of ``df``, exactly one from each group of near duplicates.
 
-    The document with the group's smallest id stays. Of repeated rows with that
-    id one stays; rows without an id cannot be told apart by it and all stay.
+    The document with the group's smallest id stays, or one without an id where
+    no member has one. Documents that share an id but not a group are all kept.
     """
-    groups = near_duplicates(df, id_col, text_col, **params)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept_id")).distinct()
-    whole = df.select(F.struct("*").alias("_row"), F.col(id_col).alias("_kept_id"))
-    known = whole.join(kept, "_kept_id", "left_semi").dropDuplicates(["_kept_id"])
-    return known.union(whole.where("_kept_id is null").select(*known.columns)).select("_row.*")
+    keyed = df.select(F.struct("*").alias("_row"), row_key(id_col, text_col).alias("_key"), F.col(text_col).alias("_text"))
+    groups = near_duplicates(keyed, "_key", "_text", **params)
+    kept = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return keyed.select("_row", "_key").join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")

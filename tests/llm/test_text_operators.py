@@ -1,5 +1,6 @@
 """Scans, fingerprints and tokens against plain versions. All texts are made up for the tests."""
 
+import itertools
 import os
 import random
 
@@ -67,6 +68,13 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_documents_without_an_own_id_lose_only_their_copies(spark):
+    texts = ["one text of its own", "a wholly different line here", "one text of its own", "third thing to read now", "third thing to read now"]
+    df = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") <= 2, 5))
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in simhash.keep_one_per_group(df).collect())
+    assert kept == [(0, texts[3]), (5, texts[1]), (5, texts[0])]
+
+
 @pytest.mark.parametrize("chunk, overlap", [(1 << 16, 1 << 10), (200, 24)])
 def test_tokens_equal_those_of_whole_texts(spark, mixed_documents, chunk, overlap):
     ranks = bpe.read_ranks()
@@ -87,6 +95,8 @@ def test_personal_data_equals_plain_patterns_and_is_redacted(spark, mixed_docume
     for r in pii.scan_personal_data(df, pii.Judge()).join(df, "doc_id").collect():
         if "9" * 5000 not in (r["text"] or ""):
             assert spans(r["strict"]) == personal_data(r["text"] or "") == spans(r["spans"])
+    # Runs of a million characters must not take time in proportion to their square.
+    assert pii.find_all("7" * 1_000_000 + " a@b.cd" * 20_000, pii.Judge())[0][0] == ("email", 1_000_001, 1_000_007)
     clean = pii.redacted(documents(spark, [*made_up, None]), pii.Judge())
     assert by_id(clean)[3]["text"] == "call [PHONE] or [CARD]" and by_id(clean)[3]["n_chars"] == 22
     assert by_id(clean)[4]["text"] is None
@@ -126,11 +136,17 @@ def test_license_phrases_and_expressions(spark):
     assert [(p["label"], p["word"]) for p in got[1]["places"]] == [("mit", 1), ("mit", 3), ("apache", 5)] and got[1]["n_words"] == 7
     assert got[2]["labels"] == ["bsd", "gpl", "mit"] and got[2]["score"] == 1.0
     assert (got[3]["places"], got[4]["n_words"], got[4]["score"]) == ([], 0, 0.0)
-    choices = licenses.evaluate("mit or apache-2.0 and gpl-2.0 with classpath")
-    assert choices == {frozenset(["mit"]), frozenset(["apache-2.0", "gpl-2.0 with classpath"])}
-    for bad in ("", "mit or", "(mit", "mit)", "mit mit", "and"):
+    assert [got[i]["permissive"] for i in (1, 2)] == [None, True]
+    named = ["mit", "apache-2.0", "gpl-2.0 with classpath"]
+    for size in range(4):
+        for held in map(set, itertools.combinations(named, size)):
+            met = named[0] in held or held >= set(named[1:])
+            assert licenses.evaluate("mit or apache-2.0 and gpl-2.0 with classpath", held.__contains__) == (met, set(named))
+    many = " and ".join(["(mit or gpl-2.0)"] * 60)
+    assert licenses.evaluate(many, "mit".__eq__)[0] and not licenses.evaluate(many, "bsd".__eq__)[0]
+    for bad in ("", "mit or", "(mit", "mit)", "mit mit", "and", "(mit or isc) with x"):
         with pytest.raises(ValueError):
-            licenses.evaluate(bad)
+            licenses.evaluate(bad, bool)
 
 
 def test_toxicity_is_learned_and_held_out_rows_are_told_apart(spark):
