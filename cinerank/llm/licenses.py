@@ -4,7 +4,8 @@ One Aho-Corasick automaton finds licence phrases among a text's words, another
 finds ``SPDX-License-Identifier:`` tags in the text itself. The expression
 after a tag is turned into postfix order with a shunting yard and evaluated:
 ``or`` leaves a choice, ``and`` asks for both sides, ``with`` adds an
-exception to one licence.
+exception to one licence. The result says whether permissive licences alone
+satisfy it.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ STRENGTH = {"or": 1, "and": 2, "with": 3}
 #: Licence identifiers start with these; their family is the label.
 FAMILIES = ("mit", "apache", "agpl", "lgpl", "gpl", "mpl", "bsd", "cc", "isc", "unlicense", "epl")
 
-Alternatives = frozenset[frozenset[str]]
+#: Families whose licences ask for little more than a notice.
+PERMISSIVE = ("mit", "apache", "bsd", "isc", "unlicense")
 
 
 def to_postfix(expression: str) -> list[str]:
@@ -75,21 +77,34 @@ def to_postfix(expression: str) -> list[str]:
     return output + waiting[::-1]
 
 
-def evaluate(expression: str) -> Alternatives:
-    """The sets of licences, any one of which satisfies the expression."""
-    values: list[Alternatives] = []
+def evaluate(expression: str, accepts: Callable[[str], bool]) -> tuple[bool, set[str]]:
+    """Whether accepted licences alone can satisfy the expression, and all licences that it names.
+
+    A licence with an exception is one licence, ``gpl-2.0 with classpath``.
+    Raises ``ValueError`` if the expression is malformed.
+    """
+    named: set[str] = set()
+
+    def met(value: str | bool) -> bool:
+        if isinstance(value, bool):
+            return value
+        named.add(value)
+        return accepts(value)
+
+    values: list[str | bool] = []
     for token in to_postfix(expression):
         if token not in STRENGTH:
-            values.append(frozenset([frozenset([token])]))
+            values.append(token)
             continue
         right, left = values.pop(), values.pop()
-        if token == "or":
-            values.append(left | right)
-        elif token == "and":
-            values.append(frozenset(a | b for a in left for b in right))
+        if token == "with":
+            if isinstance(left, bool) or isinstance(right, bool):
+                raise ValueError("an exception belongs to one licence")
+            values.append(f"{left} with {right}")
         else:
-            values.append(frozenset(frozenset(f"{x} with {y}" for x in a for y in b) for a in left for b in right))
-    return values.pop()
+            first, second = met(left), met(right)
+            values.append(first or second if token == "or" else first and second)
+    return met(values.pop()), named
 
 
 def _expression_at(text: str, start: int) -> str:
@@ -130,7 +145,7 @@ def scanner(phrases: Mapping[str, str], notices: Mapping[str, str]) -> Callable[
     def scan(text: str | None) -> tuple:
         words = plain_words(text)
         joined = f" {b' '.join(words).decode('latin-1')} "
-        places, labels, expressions = [], set(), []
+        places, labels, expressions, permissive = [], set(), [], None
         seen_at, seen_words = 0, 0
         for end, (count, label, base) in words_in.iter(joined):
             # Blanks up to the one that ends the phrase: words read so far, and one more.
@@ -143,14 +158,15 @@ def scanner(phrases: Mapping[str, str], notices: Mapping[str, str]) -> Callable[
         for end, _ in tags_in.iter(lowered):
             expression = _expression_at(lowered, end + 1).strip()
             try:
-                choices = evaluate(expression)
+                met, named = evaluate(expression, lambda licence: _family(licence) in PERMISSIVE)
             except ValueError:
                 continue
             expressions.append(expression)
-            labels |= {_family(licence) for choice in choices for licence in choice}
+            labels |= set(map(_family, named))
+            permissive = met and permissive is not False
         # A tag states the licence outright, a phrase usually does, other notices only suggest it.
         score = 1.0 if expressions else 0.9 if places else 0.5 if labels else 0.0
-        return len(words), places, sorted(labels), expressions, score
+        return len(words), places, sorted(labels), expressions, permissive, score
 
     return scan
 
@@ -162,13 +178,14 @@ def scan_licenses(
     phrases: Mapping[str, str] = PHRASES,
     notices: Mapping[str, str] = NOTICES,
 ) -> DataFrame:
-    """``<id>, n_words, places, labels, expressions, score`` for every row of ``df``.
+    """``<id>, n_words, places, labels, expressions, permissive, score`` for every row of ``df``.
 
     ``places`` has the label and first word (from 0) of each of ``phrases``,
     overlaps included; ``labels`` names all licences found; ``expressions``
-    are the valid licence expressions after tags; ``score`` (0 to 1) says how
-    plainly the text states a licence. Null and empty texts have no words.
+    are the valid licence expressions after tags; ``permissive`` tells whether
+    permissive licences satisfy all of these (null without any); ``score`` (0 to 1)
+    says how plainly the text states a licence. Null and empty texts have no words.
     """
-    fields = "n_words long, places array<struct<label: string, word: long>>, labels array<string>, expressions array<string>, score double"
+    fields = "n_words long, places array<struct<label: string, word: long>>, labels array<string>, expressions array<string>, permissive boolean, score double"
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return map_column(rows, "text", ["id"], fields, lambda: scanner(phrases, notices)).withColumnRenamed("id", id_col)
