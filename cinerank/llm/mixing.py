@@ -80,7 +80,7 @@ def _position(share: Column, start: Column, end: Column) -> Column:
 def _keyed(df: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """``key, row, text, source``: the rows of ``df`` as the mix sees them."""
     return df.select(
-        row_key(id_col, text_col, source_col).alias("key"),
+        row_key(df, id_col, text_col, source_col).alias("key"),
         F.struct("*").alias("row"),
         F.col(text_col).alias("text"),
         F.col(source_col).alias("source"),

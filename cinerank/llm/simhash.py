@@ -145,7 +145,7 @@ def keep_one_per_group(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     The document with the group's smallest id stays, or one without an id where
     no member has one. Documents that share an id but not a group are all kept.
     """
-    keyed = df.select(F.struct("*").alias("_row"), row_key(id_col, text_col).alias("_key"), F.col(text_col).alias("_text"))
+    keyed = df.select(F.struct("*").alias("_row"), row_key(df, id_col, text_col).alias("_key"), F.col(text_col).alias("_text"))
     groups = near_duplicates(keyed, "_key", "_text", **params)
     kept = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
     return keyed.select("_row", "_key").join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")

@@ -30,12 +30,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def row_key(id_col: str, *others: str) -> Column:
+def row_key(df: DataFrame, id_col: str, *others: str) -> Column:
     """A key that only rows with the same id and the same ``others`` share.
 
     It tells rows apart that lack an id or repeat one. Keys sort by id, those without one last.
     """
-    return F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*others).alias("content"))
+    id_type = df.select(id_col).schema[0].dataType.simpleString()
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(*others).alias("content"))
+    # Keys that were written and read again have nullable fields. With the same type here, joins
+    # compare keys as they are and rows keep their partitions.
+    return key.cast(f"struct<unnamed: boolean, id: {id_type}, content: bigint>")
 
 
 def map_column(
