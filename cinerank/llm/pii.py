@@ -5,9 +5,9 @@ numbers; these are always redacted. Loose generators propose anything that
 might be personal data written in another way (numbers without a country
 code, ``name (at) host``), overlaps included. Boosted trees judge each
 proposal by its format and its surroundings. They learn from the strict
-findings in a sample of the texts, and a proposal is added where the trees'
-score reaches the threshold that keeps the wanted precision on proposals they
-were not trained on.
+findings in a sample of the texts, rewritten in such other formats where they
+stand, and a proposal is added where the trees' score reaches the threshold
+that keeps the wanted precision on proposals they were not trained on.
 """
 
 from __future__ import annotations
@@ -43,8 +43,16 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9][\x20().0-9-]{5,}[0-9]")
 _ADDRESS = re.compile(r"[^\s@()\[\]]+ ?(?:@|\(at\)|\[at\]) ?[^\s@()\[\]]+")
+_HOST = re.compile(rf"(?:@|\(at\)|\[at\]) ?{_DOMAIN.pattern}")
 _CUES = re.compile(r"(?i)mail|phone|tel|call|fax|mobil|card|contact|ssn|iban")
 
+#: What stands before, after and between the further groups of digits of a number without its country code.
+_NATIONAL = (("(", ") ", "-"), ("", "-", "-"), ("", ".", "."), ("", " ", " "))
+#: What people write for the "@" of an address.
+_MARKS = (" (at) ", "(at)", " [at] ", "[at]", " @ ")
+#: Characters around a rewritten finding that are enough to judge it.
+_CONTEXT = 40
+
 Span = tuple[str, int, int]
 
 
@@ -116,28 +124,79 @@ def format_features(text: str, span: Span) -> list[float]:
     """Numbers that describe a proposal's format and what stands around it."""
     kind, start, end = span
     own, before, after = text[start:end], text[max(0, start - 30) : start], text[end : end + 1]
-    digits, groups = _digits(own), re.findall("[0-9]+", own)
+    # Digits and signs tell numbers apart; in an address they are chance.
+    number = own if kind == "number" else ""
+    digits, groups = _digits(number), re.findall("[0-9]+", number)
     return [
         float(x)
         for x in (
             kind == "contact",
-            end - start,
             len(digits),
             len(groups),
             max(map(len, groups), default=0),
-            own.count("."),
-            own.count("-"),
-            own.count(" "),
-            own.count("(") + own.count(")"),
+            len(groups[0]) if groups else 0,
+            len(groups[-1]) if groups else 0,
+            number.count("."),
+            number.count("-"),
+            number.count(" "),
+            number.count("(") + number.count(")"),
             _luhn(digits) if digits else False,
             before.endswith("+"),
             before[-1:].isalnum(),
             after.isalnum(),
             bool(_CUES.search(before)),
+            kind == "contact" and bool(_HOST.search(own)),
         )
     ]
 
 
+def other_formats(kind: str, own: str) -> list[str]:
+    """A strict finding as people also write it: a phone number without country code, an address without a plain "@"."""
+    if kind == "email":
+        name, host = own.split("@")
+        return [name + mark + host for mark in _MARKS]
+    if kind != "phone":
+        return []
+    digits, groups = _digits(own), re.findall("[0-9]+", own)[1:]
+    if digits[0] == "1" and len(digits) == 11:
+        groups = [digits[1:4], digits[4:7], digits[7:]]
+    # Without separators, nothing shows where other country codes end.
+    return [before + groups[0] + after + between.join(groups[1:]) for before, after, between in _NATIONAL] if len(groups) > 1 else []
+
+
+def _layout(text: str, span: Span) -> str:
+    """The format of a proposal: whether an address names a host, or the lengths of a number's groups of digits."""
+    own = text[span[1] : span[2]]
+    if span[0] == "contact":
+        return "address" if _HOST.search(own) else "words"
+    return " ".join(str(len(g)) for g in re.findall("[0-9]+", own))
+
+
+def examples(text: str) -> list[tuple[float, str, list[float]]]:
+    """Label, format and features of the text's own proposals (0) and of its strict findings in other formats (1)."""
+    found = []
+
+    def add(text: str, start: int = 0, end: int | None = None, label: bool = False) -> None:
+        """The proposals that overlap a place; those with just its digits are labelled 1 if ``label``."""
+        overlaps = overlap_test(strict_spans(text))
+        own = text[start:end]
+        for s in proposals(text):
+            if overlaps(s) or end is not None and (s[2] <= start or s[1] >= end):
+                continue
+            whole = label and s[1] <= start + own.startswith("(") and s[2] >= end and _digits(text[s[1] : s[2]]) == _digits(own)
+            found.append((float(bool(whole)), _layout(text, s), format_features(text, s)))
+
+    add(text)
+    for kind, start, end in strict_spans(text):
+        before, after = text[max(0, start - _CONTEXT) : start], text[end : end + _CONTEXT]
+        for new in other_formats(kind, text[start:end]):
+            add(before + new + after, len(before), len(before) + len(new), True)
+        if kind == "email":
+            # The mark alone, between the words around the address, makes no address.
+            add(f"{before}(at){after}", len(before), len(before) + 4)
+    return found
+
+
 #: Feature, threshold, branch up to it and branch above it; or a leaf's value.
 Tree = tuple | float
 
@@ -169,30 +228,29 @@ def _branch(node) -> Tree:
 def train(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_texts: int = FIT_TEXTS, precision: float = PRECISION) -> Judge:
     """Fit the trees on the proposals of about ``fit_texts`` texts, chosen by a hash of their id.
 
-    A proposal that overlaps a strict finding is an example of personal data.
+    Strict findings in other formats are examples of personal data, the texts' own
+    proposals are examples of other things. Of the latter, those in a format of the
+    former are left out, for they may be personal data.
     With too few examples of either sort, nothing is added to the strict findings.
     """
 
     def make() -> Callable[[str | None], tuple]:
-        def examples(text: str | None) -> tuple:
-            text = text or ""
-            overlaps = overlap_test(strict_spans(text))
-            return ([{"label": float(overlaps(s)), "features": format_features(text, s)} for s in proposals(text)],)
-
-        return examples
+        return lambda text: ([dict(zip(("label", "format", "features"), e)) for e in examples(text or "")],)
 
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = fits_in(rows, F.col("id"), fit_texts, df.count())
-    found = map_column(sample, "text", ["id"], "found array<struct<label: double, features: array<double>>>", make)
+    found = map_column(sample, "text", ["id"], "found array<struct<label: double, format: string, features: array<double>>>", make)
     # The sample is small: two tasks fit it faster than many.
     judged = materialize(found.select("id", F.inline("found")).repartition(2), "proposals")
-    examples = judged.select("label", array_to_vector("features").alias("features"), (F.pmod(F.xxhash64("id"), F.lit(3)) > 0).alias("fitted"))
-    seen = {(r["fitted"], r["label"]): r["count"] for r in examples.groupBy("fitted", "label").count().collect()}
+    formats = [r["format"] for r in judged.where("label = 1").select("format").distinct().collect()]
+    judged = judged.where((F.col("label") == 1) | ~F.col("format").isin(formats))
+    labelled = judged.select("label", array_to_vector("features").alias("features"), (F.pmod(F.xxhash64("id"), F.lit(3)) > 0).alias("fitted"))
+    seen = {(r["fitted"], r["label"]): r["count"] for r in labelled.groupBy("fitted", "label").count().collect()}
     if min(seen.get((fitted, label), 0) for fitted in (True, False) for label in (0.0, 1.0)) < _FEWEST_EXAMPLES:
         return Judge()
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=5).fit(examples.where("fitted"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=5).fit(labelled.where("fitted"))
     score = F.floor(vector_to_array("probability")[1] * 100) / 100
-    bins = model.transform(examples.where("not fitted")).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("label").alias("n"))
+    bins = model.transform(labelled.where("not fitted")).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("label").alias("n"))
     threshold, right, total = 1.01, 0.0, 0
     for row in sorted(bins.collect(), key=lambda r: -r["score"]):
         right, total = right + row["right"], total + row["n"]

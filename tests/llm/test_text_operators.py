@@ -112,6 +112,28 @@ def test_trees_add_numbers_in_other_formats(spark):
     assert pii.train(documents(spark, ODD_TEXTS)) == pii.Judge()
 
 
+@pytest.fixture(scope="module")
+def judge(spark):
+    """Trained on made-up phone numbers and addresses in strict formats, and on other numbers."""
+    draw = random.Random(4)
+    some = lambda digits: draw.randrange(10 ** (digits - 1), 10**digits)
+    kinds = [
+        lambda: f"phone +1 ({some(3)}) 555-{some(4)} today",
+        lambda: f"write to user{some(2)}@mail{some(1)}.example.com for more",
+        lambda: f"item {some(8)} sold on {some(4)}-{some(2)}-{some(2)} here",
+    ]
+    return pii.train(documents(spark, [kinds[i % 3]() for i in range(900)]))
+
+
+def test_personal_data_in_other_formats_is_added(judge):
+    for found in ("(202) 555-0134", "202-555-0134", "202.555.0134", "jane (at) example.org", "jane[at]example.org"):
+        text = f"please ask {found} today"
+        assert pii.strict_spans(text) == []
+        assert pii.redact(text, judge) in ("please ask [NUMBER] today", "please ask ([NUMBER] today", "please ask [CONTACT] today")
+    for other in ("item 20255501 sold", "sold on 2021-10-12 here", "dinner (at) noon"):
+        assert pii.redact(other, judge) == other
+
+
 def test_secrets_equal_plain_patterns(spark, mixed_documents):
     made_up = ["secret=token:abcdefg", "é Password: 'abc' API_KEY = \"abcdef12\"", "AKIA" + "A1" * 8 + " " + "0a" * 12, "apikey=x token=secret=abcdefgh"]
     df = mixed_documents.union(documents(spark, made_up).select(F.col("doc_id") + 1_000_000, "text"))
