@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
@@ -34,6 +34,8 @@ KINDS = (*BASE_KINDS, "contact", "number")
 FIT_TEXTS = 6000
 PRECISION = 0.95
 _FEWEST_EXAMPLES = 20
+#: Digits of the longest numbers that the strict patterns know, payment cards.
+_MOST_DIGITS = 19
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -108,9 +110,32 @@ def overlap_test(known: list[Span]) -> Callable[[Span], bool]:
     return overlaps
 
 
-def proposals(text: str) -> list[Span]:
-    """Anything that might be a number or an address of a person."""
-    found = [("number", *m.span()) for m in _NUMBER.finditer(text) if len(_digits(m[0])) >= 7]
+def _groupings(text: str, start: int, end: int) -> list[Span]:
+    """A run of digits and separators, and each row of neighbouring groups in it that may be a number of its own."""
+    groups = [m.span() for m in re.compile("[0-9]+").finditer(text, start, end)]
+    found = [(start, end)] if sum(b - a for a, b in groups) >= 7 else []
+    for i, (first, _) in enumerate(groups):
+        digits = 0
+        for a, b in groups[i : i + _MOST_DIGITS]:
+            digits += b - a
+            if digits > _MOST_DIGITS and a > first:
+                break
+            if digits >= 7:
+                found.append((first, b))
+    # A bracket before the first group belongs to the number if it is closed inside.
+    return [("number", a - (text[a - 1 : a] == "(" and ")" in text[a:b]), b) for a, b in found]
+
+
+def proposals(text: str, known: list[Span]) -> list[Span]:
+    """Anything outside the ``known`` spans that might be a number or an address of a person, overlaps included."""
+    # Line breaks in place of known spans end the runs on both sides.
+    parts, free = [], 0
+    for _, start, end in known:
+        if end > free:
+            parts += [text[free:start], "\n" * (end - max(start, free))]
+            free = end
+    text = "".join([*parts, text[free:]])
+    found = [s for m in _NUMBER.finditer(text) for s in _groupings(text, *m.span())]
     for mark in ("@", "(at)", "[at]"):
         at = text.find(mark)
         while at >= 0:
@@ -178,10 +203,9 @@ def examples(text: str) -> list[tuple[float, str, list[float]]]:
 
     def add(text: str, start: int = 0, end: int | None = None, label: bool = False) -> None:
         """The proposals that overlap a place; those with just its digits are labelled 1 if ``label``."""
-        overlaps = overlap_test(strict_spans(text))
         own = text[start:end]
-        for s in proposals(text):
-            if overlaps(s) or end is not None and (s[2] <= start or s[1] >= end):
+        for s in proposals(text, strict_spans(text)):
+            if end is not None and (s[2] <= start or s[1] >= end):
                 continue
             whole = label and s[1] <= start + own.startswith("(") and s[2] >= end and _digits(text[s[1] : s[2]]) == _digits(own)
             found.append((float(bool(whole)), _layout(text, s), format_features(text, s)))
@@ -191,6 +215,9 @@ def examples(text: str) -> list[tuple[float, str, list[float]]]:
         before, after = text[max(0, start - _CONTEXT) : start], text[end : end + _CONTEXT]
         for new in other_formats(kind, text[start:end]):
             add(before + new + after, len(before), len(before) + len(new), True)
+            if kind == "phone":
+                # Beside another number, neither both together nor a mixture of them is one.
+                add(f"{before}{new} {new}{after}", len(before), len(before) + len(new), True)
         if kind == "email":
             # The mark alone, between the words around the address, makes no address.
             add(f"{before}(at){after}", len(before), len(before) + 4)
@@ -208,14 +235,14 @@ class Judge:
     trees: tuple[tuple[float, Tree], ...] = ()
     threshold: float = 1.0
 
-    def accepts(self, features: list[float]) -> bool:
+    def score(self, features: list[float]) -> float:
         total = 0.0
         for weight, tree in self.trees:
             while isinstance(tree, tuple):
                 feature, limit, low, high = tree
                 tree = low if features[feature] <= limit else high
             total += weight * tree
-        return bool(self.trees) and 1 / (1 + math.exp(-2 * total)) >= self.threshold
+        return 1 / (1 + math.exp(-2 * total))
 
 
 def _branch(node) -> Tree:
@@ -260,12 +287,22 @@ def train(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_tex
     return Judge(trees, threshold)
 
 
+def _best(text: str, found: list[Span], judge: Judge) -> list[Span]:
+    """The accepted ones of the spans; of those that overlap, the one with the highest score, then the longest."""
+    scored = [(judge.score(format_features(text, s)), s) for s in found]
+    taken: list[tuple[int, int, str]] = []
+    for _, (kind, start, end) in sorted((x for x in scored if x[0] >= judge.threshold), key=lambda x: (-x[0], x[1][1] - x[1][2], x[1])):
+        at = bisect_left(taken, (end,))
+        if not at or taken[at - 1][1] <= start:
+            insort(taken, (start, end, kind))
+    return [(kind, start, end) for start, end, kind in taken]
+
+
 def find_all(text: str | None, judge: Judge) -> tuple[list[Span], list[Span]]:
-    """The strict findings, and these with the accepted proposals that overlap none of them."""
+    """The strict findings, and these with the best of the accepted proposals between them."""
     text = text or ""
     strict = strict_spans(text)
-    overlaps = overlap_test(strict)
-    added = [s for s in proposals(text) if not overlaps(s) and judge.accepts(format_features(text, s))]
+    added = _best(text, proposals(text, strict), judge) if judge.trees else []
     return strict, sorted(strict + added, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

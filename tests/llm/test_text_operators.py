@@ -129,11 +129,21 @@ def test_personal_data_in_other_formats_is_added(judge):
     for found in ("(202) 555-0134", "202-555-0134", "202.555.0134", "jane (at) example.org", "jane[at]example.org"):
         text = f"please ask {found} today"
         assert pii.strict_spans(text) == []
-        assert pii.redact(text, judge) in ("please ask [NUMBER] today", "please ask ([NUMBER] today", "please ask [CONTACT] today")
+        assert pii.redact(text, judge) in ("please ask [NUMBER] today", "please ask [CONTACT] today")
     for other in ("item 20255501 sold", "sold on 2021-10-12 here", "dinner (at) noon"):
         assert pii.redact(other, judge) == other
 
 
+def test_numbers_beside_other_numbers_are_added(judge):
+    for text, clean in (
+        ("202-555-0134 10.0.0.1", "[NUMBER] [IP]"),
+        ("4539 5787 6362 1486 (202) 555-0134 10.0.0.1", "[CARD] [NUMBER] [IP]"),
+        ("202-555-0134 303-555-0199", "[NUMBER] [NUMBER]"),
+        ("room 12 202-555-0134", "room 12 [NUMBER]"),
+    ):
+        assert pii.redact(text, judge) == clean
+
+
 def test_secrets_equal_plain_patterns(spark, mixed_documents):
     made_up = ["secret=token:abcdefg", "é Password: 'abc' API_KEY = \"abcdef12\"", "AKIA" + "A1" * 8 + " " + "0a" * 12, "apikey=x token=secret=abcdefgh"]
     df = mixed_documents.union(documents(spark, made_up).select(F.col("doc_id") + 1_000_000, "text"))
