@@ -44,8 +44,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9][\x20().0-9-]{5,}[0-9]")
-_ADDRESS = re.compile(r"[^\s@()\[\]]+ ?(?:@|\(at\)|\[at\]) ?[^\s@()\[\]]+")
-_HOST = re.compile(rf"(?:@|\(at\)|\[at\]) ?{_DOMAIN.pattern}")
+_MARK = re.compile(r"@|\(at\)|\[at\]")
+_PART = re.compile(r"[^\s@()\[\]]+")
+_HOST = re.compile(rf"(?:{_MARK.pattern}) ?{_DOMAIN.pattern}")
 _CUES = re.compile(r"(?i)mail|phone|tel|call|fax|mobil|card|contact|ssn|iban")
 
 #: What stands before, after and between the further groups of digits of a number without its country code.
@@ -136,12 +137,14 @@ def proposals(text: str, known: list[Span]) -> list[Span]:
             free = end
     text = "".join([*parts, text[free:]])
     found = [s for m in _NUMBER.finditer(text) for s in _groupings(text, *m.span())]
-    for mark in ("@", "(at)", "[at]"):
-        at = text.find(mark)
-        while at >= 0:
-            near = text[max(0, at - 80) : at + 80]
-            found += [("contact", m.start() + max(0, at - 80), m.end() + max(0, at - 80)) for m in _ADDRESS.finditer(near)]
-            at = text.find(mark, at + len(mark))
+    for m in _MARK.finditer(text):
+        # The parts reach to the next blank or bracket; one blank may stand on each side of the mark.
+        start = name_end = m.start() - (text[m.start() - 1 : m.start()] == " ")
+        while start and _PART.match(text[start - 1]):
+            start -= 1
+        host = _PART.match(text, m.end() + text.startswith(" ", m.end()))
+        if start < name_end and host:
+            found.append(("contact", start, host.end()))
     return sorted(set(found), key=lambda s: s[1:])
 
 

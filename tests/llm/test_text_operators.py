@@ -134,6 +134,10 @@ def test_personal_data_in_other_formats_is_added(judge):
         assert pii.redact(other, judge) == other
 
 
+def test_long_addresses_are_redacted_whole(judge):
+    assert pii.redact(f"ask {'long.name' * 20} (at) {'sub.' * 50}example.org today", judge) == "ask [CONTACT] today"
+
+
 def test_numbers_beside_other_numbers_are_added(judge):
     for text, clean in (
         ("202-555-0134 10.0.0.1", "[NUMBER] [IP]"),
