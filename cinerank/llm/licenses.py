@@ -41,6 +41,9 @@ FAMILIES = ("mit", "apache", "agpl", "lgpl", "gpl", "mpl", "bsd", "cc", "isc", "
 #: Families whose licences ask for little more than a notice.
 PERMISSIVE = ("mit", "apache", "bsd", "isc", "unlicense")
 
+#: The next part of an expression on the same line.
+_TOKEN = re.compile(r"[^\S\r\n]*([()]|[a-z0-9.+:-]*[a-z0-9+])")
+
 
 def to_postfix(expression: str) -> list[str]:
     """The expression's licences and operators in postfix order. Raises ``ValueError`` if it is malformed."""
@@ -107,20 +110,17 @@ def evaluate(expression: str, accepts: Callable[[str], bool]) -> tuple[bool, set
     return met(values.pop()), named
 
 
-def _expression_at(text: str, start: int) -> str:
-    """The licence expression that begins at ``start`` and ends with its line or where it stops being one."""
-    line = re.match(r"[^\r\n]*", text[start : start + 1000])[0]
-    found, depth, operand_next = [], 0, True
-    for m in re.finditer(r"\s*([()]|[a-z0-9.+:-]*[a-z0-9+])", line):
+def _expression_at(text: str, start: int, end: int) -> str:
+    """The licence expression that begins at ``start`` and ends with its line, at ``end`` or where it stops being one."""
+    at, depth, operand_next = start, 0, True
+    while m := _TOKEN.match(text, at, end):
         token = m[1]
-        if m.start() != sum(map(len, found)) or token == ")" and not depth:
-            break
-        if (token in STRENGTH or token == ")") == operand_next:
+        if token == ")" and not depth or (token in STRENGTH or token == ")") == operand_next:
             break
         depth += {"(": 1, ")": -1}.get(token, 0)
         operand_next = token == "(" or token in STRENGTH
-        found.append(m[0])
-    return "".join(found)
+        at = m.end()
+    return text[start:at]
 
 
 def _automaton(phrases: Mapping[str, object]) -> ahocorasick.Automaton:
@@ -155,8 +155,10 @@ def scanner(phrases: Mapping[str, str], notices: Mapping[str, str]) -> Callable[
                 places.append({"label": label, "word": seen_words - 1 - count})
             labels.add(label)
         lowered = (text or "").lower()
-        for end, _ in tags_in.iter(lowered):
-            expression = _expression_at(lowered, end + 1).strip()
+        starts = [end + 1 for end, _ in tags_in.iter(lowered)]
+        # No expression goes on after the next tag, so tags in a row are read once.
+        for start, end in zip(starts, [*starts[1:], len(lowered)]):
+            expression = _expression_at(lowered, start, end).strip()
             try:
                 met, named = evaluate(expression, lambda licence: _family(licence) in PERMISSIVE)
             except ValueError:

@@ -185,6 +185,14 @@ def test_license_phrases_and_expressions(spark):
             licenses.evaluate(bad, bool)
 
 
+def test_long_license_expressions_are_read_whole():
+    scan = licenses.scanner(licenses.PHRASES, licenses.NOTICES)
+    long = " or ".join(["mit", "apache-2.0"] * 200)
+    for expression, permissive in ((f"({long}) and gpl-3.0", False), (f"{long} or gpl-3.0", True)):
+        _, _, labels, expressions, met, _ = scan(f"# SPDX-License-Identifier: {expression}\nisc")
+        assert (labels, expressions, met) == (["apache", "gpl", "mit"], [expression], permissive)
+
+
 def test_toxicity_is_learned_and_held_out_rows_are_told_apart(spark):
     draw = random.Random(2)
     words = [f"w{i}" for i in range(300)]
