@@ -8,6 +8,7 @@ above every number, so it would clamp to the top class).
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.stars import clamp, to_class
 from cinerank.operators.joins import small_side
-from cinerank.operators.rows import with_row_index
 from cinerank.sources.store import materialize
 from cinerank.schemas import STARS
 
+#: How finely values are told apart before they are put in order.
+_RANGES_PER_STAR = 4096
+
 
 def with_clamped(scored: DataFrame, pred: str = "prediction") -> DataFrame:
     """Add ``clamped`` (prediction limited to [1, 5]) and both star classes."""
@@ -86,36 +89,33 @@ def star_accuracy(scored: DataFrame, pred: str = "prediction", label: str = "rat
 def prediction_quartiles(scored: DataFrame, value: str = "clamped", label: str = "rating") -> DataFrame:
     """Per actual star: rows, min, quartiles (linear interpolation) and max.
 
-    The rows are numbered by star and value, and only the few rows that a
-    quartile lies on or between are looked up, so no star's values are
-    gathered in one place.
+    Equal values are counted first, and then ranges of values. Their counts
+    tell in which ranges the quartiles lie; only the values of those few
+    ranges are put in order.
     """
-    rows = scored.select(F.col(label).alias("label"), F.col(value).alias("value"))
-    stats = rows.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"), F.count("value").alias("held"), F.min("value").alias("min"), F.max("value").alias("max")
-    )
-    numbered = with_row_index(rows.where("value IS NOT NULL"), [F.col("label"), F.col("value")], "row_no")
-    firsts = numbered.groupBy("label").agg(F.min("row_no").alias("first"))
-    stats = materialize(
-        stats.alias("s").join(firsts.alias("f"), F.col("s.label").eqNullSafe(F.col("f.label")), "left").select("s.*", "first"),
-        "spread",
-    )
-    place = lambda part: F.col("first") + (F.col("held") - 1) * part
-    wanted = stats.select(
-        F.explode(F.array(*[f(place(part)) for part in (0.25, 0.5, 0.75) for f in (F.floor, F.ceil)])).alias("row_no")
-    ).distinct()
-    # At most six rows for each star.
-    looked_up = numbered.join(F.broadcast(wanted), "row_no").select("row_no", "value")
-    held = looked_up.agg(F.map_from_entries(F.collect_list(F.struct("row_no", F.col("value").cast("double")))).alias("at"))
+    counts = materialize(scored.groupBy(F.col(label).alias("label"), F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("k")), "value_counts")
+    held = counts.where("value IS NOT NULL").withColumn("range", F.floor(F.col("value") * _RANGES_PER_STAR))
+    of_label = Window.partitionBy("label")
+    ranges = held.groupBy("label", "range").agg(F.sum("k").alias("k"))
+    ranges = ranges.withColumn("first", F.sum("k").over(of_label.orderBy("range")) - F.col("k")).withColumn("held", F.sum("k").over(of_label))
+    place = lambda part: (F.col("held") - 1) * part
+    holds = lambda at: (F.col("first") <= at) & (at < F.col("first") + F.col("k"))
+    places = [f(place(part)) for part in (0.25, 0.5, 0.75) for f in (F.floor, F.ceil)]
+    # At most six ranges for each star.
+    wanted = F.broadcast(ranges.where(functools.reduce(Column.__or__, map(holds, places))).drop("k").alias("r"))
+    near = held.alias("v").join(wanted, F.col("v.label").eqNullSafe(F.col("r.label")) & (F.col("v.range") == F.col("r.range")))
+    up_to = F.sum("k").over(Window.partitionBy("v.label", "v.range").orderBy("value"))
+    near = near.select("v.label", "value", "k", "held", (F.col("first") + up_to - F.col("k")).alias("first"))
 
     def quartile(part: float) -> Column:
-        low, high = F.col("at")[F.floor(place(part))], F.col("at")[F.ceil(place(part))]
-        return low + (high - low) * (place(part) - F.floor(place(part)))
-
-    return stats.withColumn("at", held.scalar()).select(
-        F.col("label").alias(label), "n", "min",
-        quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"), "max",
-    )
+        at = lambda rank: F.max(F.when(holds(rank), F.col("value").cast("double")))
+        low, high = at(F.floor(place(part))), at(F.ceil(place(part)))
+        return low + (high - low) * F.max(place(part) - F.floor(place(part)))
+
+    quartiles = near.groupBy("label").agg(quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3"))
+    stats = counts.groupBy("label").agg(F.sum("k").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"))
+    both = stats.alias("s").join(F.broadcast(quartiles.alias("q")), F.col("s.label").eqNullSafe(F.col("q.label")), "left")
+    return both.select(F.col("s.label").alias(label), "n", "min", "q1", "median", "q3", "max")
 
 
 def approx_prediction_quartiles(
