@@ -12,8 +12,8 @@ DEFAULT_SEED = 12345
 BUCKETS = 10000
 
 
-def pair_bucket(customer_id: Column, movie_id: Column, seed: int = DEFAULT_SEED) -> Column:
-    """Bucket 0..9999 from the MD5 of ``'<seed>:<customer>:<movie>'``.
+def pair_hash(customer_id: Column, movie_id: Column, seed: int = DEFAULT_SEED) -> Column:
+    """A number below 2^32 from the MD5 of ``'<seed>:<customer>:<movie>'``.
 
     A null id is written as empty text. The first eight hex digits are read
     as an unsigned 32-bit integer.
@@ -24,8 +24,12 @@ def pair_bucket(customer_id: Column, movie_id: Column, seed: int = DEFAULT_SEED)
         F.lit(":"),
         F.coalesce(movie_id.cast("string"), F.lit("")),
     )
-    head = F.substring(F.md5(text), 1, 8)
-    return (F.conv(head, 16, 10).cast("bigint") % F.lit(BUCKETS)).cast("int")
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+
+
+def pair_bucket(customer_id: Column, movie_id: Column, seed: int = DEFAULT_SEED) -> Column:
+    """Bucket 0..9999 of a pair."""
+    return (pair_hash(customer_id, movie_id, seed) % F.lit(BUCKETS)).cast("int")
 
 
 def side(customer_id: Column, movie_id: Column, train_share: float = 0.8, seed: int = DEFAULT_SEED) -> Column:

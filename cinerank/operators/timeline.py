@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.sources.store import materialize
+
 
 def _known_before(ratings: DataFrame, key: str, name: str) -> DataFrame:
     """Number and mean of the ratings of ``key`` before each of its rating days."""
@@ -45,3 +49,42 @@ def active_periods(ratings: DataFrame, longest_break: int = 30) -> DataFrame:
         "customer_id", F.row_number().over(in_order).alias("period"), "first_on", "last_on", "n_days", "n_ratings",
         F.date_diff("first_on", F.lag("last_on").over(in_order)).alias("break_days"),
     )
+
+
+def share_changes(ratings: DataFrame, first: datetime.date, last: datetime.date, least_score: float = 10.0) -> DataFrame:
+    """For each movie the month from which its share of all ratings differs most from before.
+
+    Expects rated days between ``first`` and ``last``. The score is a
+    log-likelihood ratio: how much better two shares explain the movie's
+    ratings than one. ``changed`` tells whether it reaches ``least_score``.
+    Only counts for each movie and month are compared, never single ratings.
+    """
+    month = F.trunc("rated_on", "month")
+    counts = materialize(ratings.groupBy("movie_id", month.alias("month")).agg(F.count(F.lit(1)).alias("n")), "monthly_ratings")
+    calendar = F.sequence(F.trunc(F.lit(first), "month"), F.trunc(F.lit(last), "month"), F.expr("INTERVAL 1 MONTH"))
+
+    def before_and_after(rows: DataFrame, key: list[str], a: str, b: str) -> DataFrame:
+        """Rows before each calendar month and from it on."""
+        grid = rows.select(*key).distinct().select(*key, F.explode(calendar).alias("month"))
+        months = grid.join(rows, [*key, "month"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+        of_key = Window.partitionBy(*key)
+        before = F.sum("n").over(of_key.orderBy("month")) - F.col("n")
+        return months.select(*key, "month", before.alias(a), (F.sum("n").over(of_key) - before).alias(b))
+
+    everything = counts.groupBy("month").agg(F.sum("n").alias("n"))
+    # One row for each month of the calendar.
+    totals = F.broadcast(before_and_after(everything, [], "all_before", "all_after"))
+    sides = before_and_after(counts, ["movie_id"], "before", "after").join(totals, "month")
+
+    def term(own: str, all_own: str) -> Column:
+        ratio = F.col(own) * (F.col("all_before") + F.col("all_after")).cast("double") / (F.col(all_own) * (F.col("before") + F.col("after")).cast("double"))
+        return F.when(F.col(own) > 0, F.col(own) * F.log(ratio)).otherwise(0.0)
+
+    score = F.when((F.col("all_before") > 0) & (F.col("all_after") > 0), term("before", "all_before") + term("after", "all_after"))
+    scored = sides.withColumn("score", score).withColumn("best", F.max("score").over(Window.partitionBy("movie_id")))
+    shares = F.struct(
+        "month", (F.col("before") / F.col("all_before")).alias("share_before"), (F.col("after") / F.col("all_after")).alias("share_after"), "score"
+    )
+    # Equal scores may differ by rounding; the earliest month counts.
+    found = scored.groupBy("movie_id").agg(F.min(F.when(F.col("score") >= F.col("best") - 1e-9, shares)).alias("found"))
+    return found.select("movie_id", "found.*", F.coalesce(F.col("found.score") >= least_score, F.lit(False)).alias("changed"))
