@@ -154,13 +154,16 @@ def encode(
 
 
 def decode(df: DataFrame, ranks: bytes, ids_col: str = "ids", into: str = "bytes") -> DataFrame:
-    """``df`` plus the bytes that its token ids stand for; null ids stand for no bytes."""
+    """``df`` plus the bytes that its token ids stand for; null ids stand for no bytes.
+
+    A column that is already named ``into`` is replaced.
+    """
 
     def make() -> Callable[[list[int] | None], tuple]:
         encoding = load_encoding(ranks)
         return lambda ids: (encoding.decode_bytes(ids or []),)
 
-    return map_column(df, ids_col, df.columns, f"`{into}` binary", make)
+    return map_column(df, ids_col, [c for c in df.columns if c.lower() != into.lower()], f"`{into}` binary", make)
 
 
 def text_digest(ids: Column) -> Column:

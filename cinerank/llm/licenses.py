@@ -36,10 +36,10 @@ TAG = "spdx-license-identifier:"
 #: Binding strength of the operators of licence expressions.
 STRENGTH = {"or": 1, "and": 2, "with": 3}
 #: Licence identifiers start with these; their family is the label.
-FAMILIES = ("mit", "apache", "agpl", "lgpl", "gpl", "mpl", "bsd", "cc", "isc", "unlicense", "epl")
+FAMILIES = ("mit", "apache", "agpl", "lgpl", "gpl", "mpl", "bsd", "0bsd", "cc0", "cc", "isc", "unlicense", "zlib", "epl")
 
 #: Families whose licences ask for little more than a notice.
-PERMISSIVE = ("mit", "apache", "bsd", "isc", "unlicense")
+PERMISSIVE = ("mit", "apache", "bsd", "0bsd", "cc0", "isc", "unlicense", "zlib")
 
 #: The next part of an expression on the same line.
 _TOKEN = re.compile(r"[^\S\r\n]*([()]|[a-z0-9.+:-]*[a-z0-9+])")
@@ -111,8 +111,11 @@ def evaluate(expression: str, accepts: Callable[[str], bool]) -> tuple[bool, set
 
 
 def _expression_at(text: str, start: int, end: int) -> str:
-    """The licence expression that begins at ``start`` and ends with its line, at ``end`` or where it stops being one."""
-    at, depth, operand_next = start, 0, True
+    """The licence expression that begins at ``start`` and ends with its line, at ``end`` or where it stops being one.
+
+    A last operator without a licence is left out, and open brackets are closed.
+    """
+    at, depth, operand_next, whole = start, 0, True, None
     while m := _TOKEN.match(text, at, end):
         token = m[1]
         if token == ")" and not depth or (token in STRENGTH or token == ")") == operand_next:
@@ -120,7 +123,9 @@ def _expression_at(text: str, start: int, end: int) -> str:
         depth += {"(": 1, ")": -1}.get(token, 0)
         operand_next = token == "(" or token in STRENGTH
         at = m.end()
-    return text[start:at]
+        if not operand_next:
+            whole = at, depth
+    return text[start : whole[0]] + ")" * whole[1] if whole else ""
 
 
 def _automaton(phrases: Mapping[str, object]) -> ahocorasick.Automaton:

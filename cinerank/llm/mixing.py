@@ -172,6 +172,7 @@ def in_training_order(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def with_places(df: DataFrame, into: str = "place") -> DataFrame:
     """``df``, read from Parquet files that were written in order, plus each row's number in that order, from 0.
 
+    A column that is already named ``into`` is replaced.
     Reading deals files out by size, so the order of the rows themselves is lost.
     The table of files has one row per file, so ordering it takes one small task.
     """
@@ -179,5 +180,6 @@ def with_places(df: DataFrame, into: str = "place") -> DataFrame:
     # Files are named by the number of the task that wrote them; a longer name has a higher one.
     earlier = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     ahead = materialize(files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead")), "files")
-    rows = df.select(F.struct("*").alias("row"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"))
+    kept = F.struct(*[df[f"`{c}`"] for c in df.columns if c.lower() != into.lower()])
+    rows = df.select(kept.alias("row"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"))
     return rows.join(F.broadcast(ahead), "file").select("row.*", (F.col("ahead") + F.col("at")).alias(into))

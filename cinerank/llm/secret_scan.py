@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re._constants as op
 import re._parser as regex_syntax
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +42,8 @@ FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abps]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
+    # Only tried where a token can begin, or a long run of such beginnings would be read again from each.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -50,6 +51,7 @@ RULES = BASE_RULES + FORMAT_RULES
 Query = frozenset[frozenset[str]]
 _ANY: Query = frozenset([frozenset()])
 _MOST_STRINGS = 16
+_BLOCK_ITEMS = 256
 
 
 def _grams(strings: set[str]) -> Query:
@@ -112,25 +114,49 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return held.select("id", F.array_compact(F.array(*satisfied)).alias("rules")).where(F.size("rules") > 0)
 
 
+def _running_sums(values: Column) -> Column:
+    """For each item of an array of numbers, the sum up to and including it.
+
+    Extending an array copies it, so sums are built in blocks, and a text with very many matches stays cheap.
+    """
+
+    def sums(items: Column, start: Column) -> Column:
+        begin = F.struct(start.alias("at"), F.array().cast("array<int>").alias("done"))
+        add = lambda so_far, x: F.struct((so_far["at"] + x).alias("at"), F.concat(so_far["done"], F.array(so_far["at"] + x)).alias("done"))
+        return F.aggregate(items, begin, add, lambda so_far: so_far["done"])
+
+    def of_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, x: a + x))
+        return F.flatten(F.zip_with(blocks, F.zip_with(sums(totals, F.lit(0)), totals, lambda end, n: end - n), sums))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_BLOCK_ITEMS))
+    return _with(F.transform(starts, lambda at: F.slice(values, at, _BLOCK_ITEMS)), of_blocks)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, rule: Rule) -> Column:
     """Spans of the rule's matches, from the lengths of the matches and of the texts between them."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
-        F.split(text, rule.pattern, -1).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
-        F.regexp_extract_all(text, pattern, F.lit(1 if rule.value_chars else 0)).alias("value"),
+        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("hit"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(1 if rule.value_chars else 0)), F.length).alias("value"),
     )
-    none = F.array().cast(SPANS)
 
-    def add(done: Column, next_: Column) -> Column:
-        start = done["at"] + F.length(next_["gap"])
-        end = start + F.coalesce(F.length(next_["hit"]), F.lit(0))
-        span = F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"))
-        counts = next_["hit"].isNotNull() & (F.length(next_["value"]) >= rule.value_chars)
-        return F.struct(end.alias("at"), F.when(counts, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    def spans(parts: Column) -> Column:
+        ends = _running_sums(F.transform(parts, lambda p: p["gap"] + F.coalesce(p["hit"], F.lit(0))))
+        # The text after the last match has no match of its own.
+        span = lambda p, end: F.when(
+            p["hit"].isNotNull() & (p["value"] >= rule.value_chars),
+            F.struct(F.lit(rule.kind).alias("kind"), (end - p["hit"]).alias("start"), end.alias("end")),
+        )
+        return F.array_compact(F.zip_with(parts, ends, span))
 
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(F.regexp_like(text, pattern), spans).otherwise(none)
+    return F.when(F.regexp_like(text, pattern), _with(found, spans)).otherwise(F.array().cast(SPANS))
 
 
 def scan_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:

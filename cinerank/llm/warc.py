@@ -8,11 +8,11 @@ that another page holds too is stored once; the other pages become
 ``index_archive`` sorts the captures by reversed-host URL key
 (``com,example)/path``) and packs them into compressed blocks. The sparse
 directory has one row per block with its first and last key. ``find_captures``
-binary-searches the directory, opens only the blocks that can hold a wanted
-key, and ``read_captures`` reads the ranges that they name.
+binary-searches the directory and reads only the blocks that can hold a wanted
+key; ``read_captures`` reads only the byte ranges that those name.
 
-Archives can lie in any store that Spark reaches: records are written with
-Spark's text writer and read with its binary file reader.
+Workers read ranges through Arrow's file systems, so archives and indexes lie
+in a shared folder or in an object store that Arrow supports.
 """
 
 from __future__ import annotations
@@ -23,10 +23,14 @@ import re
 import uuid
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from io import BytesIO
+from itertools import islice
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +38,15 @@ from cinerank.llm.text import map_column
 from cinerank.sources.store import materialize
 
 MIN_REVISIT_BYTES = 1000
-#: Payload bytes of an archive file, so that a file fits in a task's memory.
+#: Payload bytes of an archive file, about: a file is indexed by one task.
 FILE_BYTES = 32 << 20
 #: Index lines of a block, and the most blocks an index has; larger indexes get longer blocks.
 BLOCK_LINES = 3000
 MAX_BLOCKS = 50_000
 _MEMBER_BYTES = 8 << 20
+#: Bytes that are read at once from a whole file, and at most for neighbouring records.
+_READ_BYTES = 1 << 16
+_RUN_BYTES = 8 << 20
 _END = b"\r\n\r\n"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -131,29 +138,50 @@ def write_archive(
     ).text(path)
 
 
-def _members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+class _Files:
+    """Reads files of one folder; the one read last stays open."""
+
+    def __init__(self, folder: str):
+        self.store, self.folder = fs.FileSystem.from_uri(folder)
+        self.name, self.file = None, None
+
+    def open(self, name: str) -> pa.NativeFile:
+        if name != self.name:
+            self.close()
+            self.name, self.file = name, self.store.open_input_file(f"{self.folder}/{name}")
+        return self.file
+
+    def read(self, name: str, at: int, size: int) -> bytes:
+        return self.open(name).read_at(size, at)
+
+    def close(self) -> None:
+        if self.file:
+            self.file.close()
+
+
+def _members(source: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
     """Offset, length and content of each gzip member."""
-    view, at = memoryview(data), 0
-    while at < len(view):
-        member, parts, pos = zlib.decompressobj(wbits=31), [], at
+    at, data = 0, source.read(_READ_BYTES)
+    while data:
+        member, parts, size = zlib.decompressobj(wbits=31), [], 0
         while not member.eof:
-            if pos >= len(view):
+            if not data:
                 raise ValueError("the archive ends inside a record")
-            parts.append(member.decompress(view[pos : pos + 8192]))
-            pos = min(pos + 8192, len(view))
-        end = pos - len(member.unused_data)
-        yield at, end - at, b"".join(parts)
-        at = end
+            parts.append(member.decompress(data))
+            size += len(data) - len(member.unused_data)
+            data = member.unused_data or source.read(_READ_BYTES)
+        yield at, size, b"".join(parts)
+        at += size
 
 
 def _fields(head: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
 
-def _records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+def _records(source: BinaryIO) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
     """Offset, length, header fields and block of each record of an archive file."""
     start, length, whole = 0, 0, b""
-    for at, size, part in _members(data):
+    for at, size, part in _members(source):
         if not length:
             start = at
         length, whole = length + size, whole + part
@@ -165,69 +193,72 @@ def _records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
             length, whole = 0, b""
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "part-*")
-        .load(path)
-        .select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
-    )
-
-
 def index_archive(spark: SparkSession, archive: str, path: str) -> None:
-    """Write the two-level index of the archive folder ``archive`` to the new folder ``path``."""
+    """Write the two-level index of the archive folder ``archive`` to the new folder ``path``.
+
+    ``path`` gets the folder ``blocks`` and the table ``directory``, which
+    says where each block is. Blocks of a task that was repeated stay unused.
+    """
+    # Only names are read here: the files themselves are streamed by the tasks.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archive)
+    names = files.select(F.element_at(F.split("path", "/"), -1).alias("file"))
 
     def list_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = _Files(archive)
         for batch in batches:
-            for i in range(batch.num_rows):
-                name = batch.column(0)[i].as_py()
-                found = [(url_key(f.get("WARC-Target-URI")), name, at, n) for at, n, f, _ in _records(batch.column(1)[i].as_py())]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["key", "file", "at", "bytes"])
-
-    captures = materialize(
-        _files(spark, archive).mapInArrow(list_captures, "key string, file string, at long, bytes long"), "captures"
-    )
+            for name in batch.column(0).to_pylist():
+                found = ((url_key(f.get("WARC-Target-URI")), name, at, n) for at, n, f, _ in _records(records.open(name)))
+                while some := list(islice(found, BLOCK_LINES)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], ["key", "file", "at", "bytes"])
+
+    captures = materialize(names.mapInArrow(list_captures, "key string, file string, at long, bytes long"), "captures")
     lines = max(BLOCK_LINES, -(-captures.count() // MAX_BLOCKS))
     order = ["key", "file", "at"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
+        store, folder = fs.FileSystem.from_uri(path)
+        name = f"blocks-{uuid.uuid4().hex}"
+        out = None
 
-        def block(rows: list[tuple]) -> pa.RecordBatch:
-            text = "\n".join(f"{key} {file} {at} {n}" for key, file, at, n in rows)
-            return pa.RecordBatch.from_pydict(
-                {"first_key": [rows[0][0]], "last_key": [rows[-1][0]], "lines": [zlib.compress(text.encode())]}
-            )
+        def write(rows: list[tuple]) -> pa.RecordBatch:
+            at, block = out.tell(), zlib.compress("\n".join(f"{key} {file} {at} {n}" for key, file, at, n in rows).encode())
+            out.write(block)
+            row = {"first_key": rows[0][0], "last_key": rows[-1][0], "file": name, "at": at, "bytes": len(block)}
+            return pa.RecordBatch.from_pylist([row])
 
         for batch in batches:
             held += zip(*(c.to_pylist() for c in batch.columns))
+            if held and not out:
+                store.create_dir(f"{folder}/blocks")
+                out = store.open_output_stream(f"{folder}/blocks/{name}", compression=None)
             while len(held) >= lines:
-                yield block(held[:lines])
+                yield write(held[:lines])
                 held = held[lines:]
         if held:
-            yield block(held)
+            yield write(held)
+        if out:
+            out.close()
 
     captures.select(*order, "bytes").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        pack, "first_key string, last_key string, lines binary"
-    ).write.parquet(path)
+        pack, "first_key string, last_key string, file string, at long, bytes long"
+    ).write.parquet(f"{path}/directory")
 
 
 def find_captures(spark: SparkSession, index: str, urls: DataFrame, url_col: str = "url") -> DataFrame:
     """``key, file, at, bytes`` of every capture of the given URLs; a null URL finds records without one."""
-    blocks = spark.read.parquet(index)
     # The directory reaches the workers whole: it has at most MAX_BLOCKS rows and one
-    # for each of the index's partitions.
-    directory = sorted((r.first_key, r.last_key) for r in blocks.select("first_key", "last_key").collect())
-    firsts, lasts = [d[0] for d in directory], [d[1] for d in directory]
+    # for each partition that wrote it.
+    directory = sorted(map(tuple, spark.read.parquet(f"{index}/directory").collect()))
+    lasts = [last for _, last, *_ in directory]
 
     def make():
         def search(url: str | None) -> tuple:
             key, hits = url_key(url), []
-            i = bisect_left(lasts, key)
-            while i < len(firsts) and firsts[i] <= key:
-                hits.append({"first_key": firsts[i], "last_key": lasts[i]})
-                i += 1
+            for first, _, *block in islice(directory, bisect_left(lasts, key), None):
+                if first > key:
+                    break
+                hits.append(dict(zip(("file", "at", "bytes"), block)))
             return key, hits
 
         return search
@@ -236,25 +267,40 @@ def find_captures(spark: SparkSession, index: str, urls: DataFrame, url_col: str
         urls.select(F.col(url_col).alias("url")).distinct(),
         "url",
         [],
-        "key string, blocks array<struct<first_key: string, last_key: string>>",
+        "key string, blocks array<struct<file: string, at: long, bytes: long>>",
         make,
     )
     wanted = materialize(wanted, "wanted_keys")
-    opened = blocks.join(wanted.select(F.inline("blocks")).distinct(), ["first_key", "last_key"], "left_semi")
+    opened = wanted.select(F.explode("blocks").alias("block")).distinct()
 
     def unpack():
-        def lines(data: bytes) -> tuple:
+        blocks = _Files(f"{index}/blocks")
+
+        def lines(block: dict) -> tuple:
+            data = blocks.read(block["file"], block["at"], block["bytes"])
             rows = (line.rsplit(" ", 3) for line in zlib.decompress(data).decode().split("\n"))
             return ([{"key": key, "file": file, "at": int(at), "bytes": int(n)} for key, file, at, n in rows],)
 
         return lines
 
     listed = map_column(
-        opened, "lines", [], "found array<struct<key: string, file: string, at: long, bytes: long>>", unpack
+        opened, "block", [], "found array<struct<key: string, file: string, at: long, bytes: long>>", unpack
     ).select(F.inline("found"))
     return listed.join(wanted.select("key").distinct(), "key", "left_semi")
 
 
+def _runs(ranges: Iterable[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:
+    """Ranges that follow one another without a gap, up to a bounded length."""
+    run: list[tuple[str, int, int]] = []
+    for name, at, size in ranges:
+        if run and (run[-1][0] != name or run[-1][1] + run[-1][2] != at or at + size - run[0][1] > _RUN_BYTES):
+            yield run
+            run = []
+        run.append((name, at, size))
+    if run:
+        yield run
+
+
 def read_captures(spark: SparkSession, archive: str, captures: DataFrame, with_payload: bool = True) -> DataFrame:
     """Read the records that ``captures`` (``file, at, bytes``) names.
 
@@ -263,13 +309,11 @@ def read_captures(spark: SparkSession, archive: str, captures: DataFrame, with_p
     for revisits too; only responses carry the payload itself. A response whose
     payload doesn't have the recorded digest raises an error.
     """
-    ranges = captures.groupBy("file").agg(F.collect_list(F.struct("at", "bytes")).alias("ranges"))
-    opened = _files(spark, archive).join(ranges, "file").select("content", "ranges")
     names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"]
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
 
     def parse(data: bytes) -> tuple:
-        [(_, _, fields, block)] = _records(data)
+        [(_, _, fields, block)] = _records(BytesIO(data))
         head, _, payload = block.partition(_END)
         digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
         kind = fields["WARC-Type"]
@@ -287,14 +331,23 @@ def read_captures(spark: SparkSession, archive: str, captures: DataFrame, with_p
         )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = _Files(archive)
         for batch in batches:
-            for i in range(batch.num_rows):
-                data, wanted = memoryview(batch.column(0)[i].as_buffer()), batch.column(1)[i].as_py()
-                for first in range(0, len(wanted), 1000):
-                    rows = [parse(data[r["at"] : r["at"] + r["bytes"]]) for r in wanted[first : first + 1000]]
+            rows = []
+            for run in _runs(zip(*(c.to_pylist() for c in batch.columns))):
+                name, first, size = run[0][0], run[0][1], run[-1][1] + run[-1][2] - run[0][1]
+                data = files.read(name, first, size)
+                rows += [parse(data[at - first : at - first + n]) for _, at, n in run]
+                if len(rows) >= 1000 or size > _RUN_BYTES // 8:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    return opened.mapInArrow(
+                    rows = []
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    # Ranges are dealt out by stretches of a file, so that neighbours are read together.
+    stretch = F.floor(F.col("at") / FILE_BYTES)
+    ranges = captures.select("file", "at", "bytes").repartition("file", stretch).sortWithinPartitions("file", "at")
+    return ranges.mapInArrow(
         read,
         "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary",
     )

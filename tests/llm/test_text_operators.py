@@ -208,3 +208,31 @@ def test_toxicity_is_learned_and_held_out_rows_are_told_apart(spark):
     assert toxicity.without_toxic(df, model).columns == df.columns
     untrained = toxicity.train(df, labels.limit(0))
     assert all(0 <= r["score"] < 0.5 for r in toxicity.score(documents(spark, ODD_TEXTS), untrained).collect())
+
+
+def test_broken_license_expressions_keep_their_licenses():
+    scan = licenses.scanner(licenses.PHRASES, licenses.NOTICES)
+    for text, expression, labels, permissive in (
+        ("SPDX-License-Identifier: MIT or */", "mit", ["mit"], True),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0", "(mit or apache-2.0)", ["apache", "mit"], True),
+        ("SPDX-License-Identifier: GPL-2.0 and (Zlib or (", "gpl-2.0 and (zlib)", ["gpl", "zlib"], False),
+        ("SPDX-License-Identifier: CC0-1.0", "cc0-1.0", ["cc0"], True),
+    ):
+        _, _, found, expressions, met, _ = scan(text)
+        assert (expressions, found, met) == ([expression], labels, permissive)
+    assert scan("SPDX-License-Identifier: */")[3] == []
+
+
+def test_decoding_replaces_a_column(spark):
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode(documents(spark, ["a b", None]), ranks).withColumn("bytes", F.lit("own column"))
+    assert {r["doc_id"]: bytes(r["bytes"]) for r in bpe.decode(encoded, ranks).collect()} == {1: b"a b", 2: b""}
+
+
+def test_very_long_texts_are_scanned_in_linear_time(spark):
+    # Repeated beginnings of each kind of secret, none of which is one, and very many secrets, all made up.
+    starts = ["eyJ", "eyJ" + "a" * 10 + ". ", "secret ", "AKIA-", "0a" * 11 + " ", "-----BEGIN ", "xoxb-a ", "ghp_", "token" + " " * 9]
+    texts = [start * (1_000_000 // len(start)) for start in [*starts, "token=abcdefgh "]]
+    *none, many = [r["spans"] for _, r in sorted(by_id(secret_scan.scan_secrets(documents(spark, texts))).items())]
+    assert none == [[]] * len(starts)
+    assert spans(many) == [("assign", at, at + 14) for at in range(0, 999_990, 15)]
