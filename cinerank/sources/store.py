@@ -85,18 +85,16 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
-def list_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, bool]]:
-    """``(number, path, finished)`` for every version folder of a table."""
-    fs, hpath, jvm = _fs(spark, table_dir)
+def list_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """``(number, path)`` for every version folder of a table, finished or not."""
+    fs, hpath, _ = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-            path = status.getPath().toString()
-            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
-            found.append((int(name[1:]), path, done))
+            found.append((int(name[1:]), status.getPath().toString()))
     return sorted(found)
 
 
@@ -111,8 +109,8 @@ class TableStore:
         return f"{self.root}/{table}"
 
     def current_path(self, table: str) -> str | None:
-        done = [p for _, p, ok in list_versions(self.spark, self.table_dir(table)) if ok]
-        return done[-1] if done else None
+        versions = reversed(list_versions(self.spark, self.table_dir(table)))
+        return next((path for _, path in versions if path_exists(self.spark, f"{path}/_SUCCESS")), None)
 
     def has(self, table: str) -> bool:
         return self.current_path(table) is not None

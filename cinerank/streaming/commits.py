@@ -7,16 +7,24 @@ is a write-once commit marker ``_commits/<batch_id>`` created that names the
 folder. A replayed batch whose marker exists is skipped; an interrupted
 write leaves an uncommitted folder that readers never see. Readers take
 exactly the folders named by markers, so every batch counts once.
+
+A batch looks up its own marker only. From time to time one also writes a
+summary of all markers so far, so that readers open one file for many batches.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.sources.store import _fs, path_exists, read_marker, write_marker
 
+#: Every so many batches the markers are summed up.
+SUMMARY_BATCHES = 100
+_SUMMARY = "summary_"
+
 
 class CommitLog:
     """Append-only table made of committed micro-batch folders."""
@@ -28,13 +36,21 @@ class CommitLog:
     def _marker(self, batch_id: int) -> str:
         return f"{self.table_dir}/_commits/{batch_id:012d}"
 
+    def folder(self, batch_id: int) -> str | None:
+        """The folder that batch ``batch_id`` committed, if it did."""
+        marker = self._marker(batch_id)
+        return read_marker(self.spark, marker) or read_marker(self.spark, f"{marker}_again")
+
     def committed(self, batch_id: int) -> bool:
-        return batch_id in dict(self.folders())
+        return bool(self.folder(batch_id))
 
     def _mark(self, batch_id: int, folder: str) -> None:
         # An empty marker names no folder and commits nothing; it is left alone and another one written beside it.
         marker = self._marker(batch_id)
         write_marker(self.spark, f"{marker}_again" if path_exists(self.spark, marker) else marker, folder)
+        summary = f"{self.table_dir}/_commits/{_SUMMARY}{batch_id:012d}"
+        if batch_id % SUMMARY_BATCHES == SUMMARY_BATCHES - 1 and not path_exists(self.spark, summary):
+            write_marker(self.spark, summary, json.dumps(self.folders()))
 
     def commit(self, df: DataFrame, batch_id: int, fmt: str = "parquet") -> bool:
         """Write ``df`` as batch ``batch_id`` unless already committed; True when written."""
@@ -54,12 +70,15 @@ class CommitLog:
         fs, hpath, jvm = _fs(self.spark, f"{self.table_dir}/_commits")
         if not fs.exists(hpath):
             return []
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName().removesuffix("_again")
-            if name.isdigit() and status.getLen():
-                out.append((int(name), read_marker(self.spark, status.getPath().toString())))
-        return sorted(out)
+        names = {status.getPath().getName(): status for status in fs.listStatus(hpath)}
+        summaries = [name for name in names if name.startswith(_SUMMARY)]
+        known = json.loads(read_marker(self.spark, names[max(summaries)].getPath().toString())) if summaries else []
+        found = dict(map(tuple, known))
+        for name, status in names.items():
+            batch_id = name.removesuffix("_again")
+            if batch_id.isdigit() and status.getLen() and int(batch_id) not in found:
+                found[int(batch_id)] = read_marker(self.spark, status.getPath().toString())
+        return sorted(found.items())
 
     def latest(self) -> str | None:
         found = self.folders()

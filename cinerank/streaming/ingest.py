@@ -93,7 +93,7 @@ class HistoryMerge:
         if self.deltas.committed(batch_id):
             return
         self.ingest.process(lines, batch_id)
-        accepted = self.spark.read.parquet(dict(self.ingest.ratings.folders())[batch_id])
+        accepted = self.spark.read.parquet(self.ingest.ratings.folder(batch_id))
         self.deltas.commit(latest_of_batch(accepted), batch_id)
 
     def start(self, source_dir: str, checkpoint: str, available_now: bool = True, max_files: int | None = None):

@@ -9,6 +9,7 @@ from cinerank.operators import merge as mg
 from cinerank.sources import blocks
 from cinerank.sources.store import TableStore
 from cinerank.streaming import aggregates as agg
+from cinerank.streaming import commits
 from cinerank.streaming.commits import CommitLog
 from cinerank.streaming.ingest import DELTA_SCHEMA, BlockIngest, HistoryMerge
 
@@ -158,3 +159,21 @@ def test_a_block_file_that_lands_in_parts_keeps_its_headers(spark):
     ingest = BlockIngest(spark, root)
     ingest.start(f"{landing}/*", f"{root}/_checkpoint").awaitTermination()
     assert _rows(ingest.flat_ratings()) == _rows(blocks.accepted_ratings(blocks.classify_lines(_all_lines(spark))))
+
+
+def test_a_batch_reads_no_earlier_markers(spark, monkeypatch):
+    log = CommitLog(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    monkeypatch.setattr(commits, "SUMMARY_BATCHES", 10)
+    opened = []
+    read = commits.read_marker
+    monkeypatch.setattr(commits, "read_marker", lambda spark, path: opened.append(path) or read(spark, path))
+    counts = []
+    for batch_id in range(25):
+        opened.clear()
+        log.commit_path(batch_id, f"folder {batch_id}")
+        counts.append(len(opened))
+        assert log.committed(batch_id)
+    # Only batches that write a summary read those since the last one.
+    assert max(n for i, n in enumerate(counts) if i % 10 != 9) <= 2 and max(counts) <= 13
+    opened.clear()
+    assert log.folders() == [(i, f"folder {i}") for i in range(25)] and len(opened) == 6
