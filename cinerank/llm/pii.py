@@ -6,8 +6,10 @@ might be personal data written in another way (numbers without a country
 code, ``name (at) host``), overlaps included. Boosted trees judge each
 proposal by its format and its surroundings. They learn from the strict
 findings in a sample of the texts, rewritten in such other formats where they
-stand, and a proposal is added where the trees' score reaches the threshold
-that keeps the wanted precision on proposals they were not trained on.
+stand, and from made-up phrases in which only the words before a number tell
+whether it is a phone number or that of an invoice, a part or a book. A
+proposal is added where the trees' score reaches the threshold that keeps the
+wanted precision on proposals they were not trained on, those phrases included.
 """
 
 from __future__ import annotations
@@ -33,7 +35,6 @@ KINDS = (*BASE_KINDS, "contact", "number")
 #: About how many texts the trees learn from.
 FIT_TEXTS = 6000
 PRECISION = 0.95
-_FEWEST_EXAMPLES = 20
 #: Digits of the longest numbers that the strict patterns know, payment cards.
 _MOST_DIGITS = 19
 
@@ -48,6 +49,9 @@ _MARK = re.compile(r"@|\(at\)|\[at\]")
 _PART = re.compile(r"[^\s@()\[\]]+")
 _HOST = re.compile(rf"(?:{_MARK.pattern}) ?{_DOMAIN.pattern}")
 _CUES = re.compile(r"(?i)mail|phone|tel|call|fax|mobil|card|contact|ssn|iban")
+#: Words for things that have numbers but are no persons.
+_THINGS = ("invoice", "part", "isbn", "order", "item", "serial", "ticket", "article", "batch", "version", "receipt", "reference", "ref", "sku", "lot", "model")
+_THING = re.compile(rf"(?i)\b(?:{'|'.join(_THINGS)})\b[^\n!?]*$")
 
 #: What stands before, after and between the further groups of digits of a number without its country code.
 _NATIONAL = (("(", ") ", "-"), ("", "-", "-"), ("", ".", "."), ("", " ", " "))
@@ -148,6 +152,12 @@ def proposals(text: str, known: list[Span]) -> list[Span]:
     return sorted(set(found), key=lambda s: s[1:])
 
 
+def is_of_thing(before: str) -> bool:
+    """Whether the words before a number say that it belongs to a thing, with no word for a phone or card since."""
+    thing = _THING.search(before)
+    return bool(thing) and not _CUES.search(before, thing.start())
+
+
 def format_features(text: str, span: Span) -> list[float]:
     """Numbers that describe a proposal's format and what stands around it."""
     kind, start, end = span
@@ -174,6 +184,7 @@ def format_features(text: str, span: Span) -> list[float]:
             after.isalnum(),
             bool(_CUES.search(before)),
             kind == "contact" and bool(_HOST.search(own)),
+            kind == "number" and is_of_thing(before),
         )
     ]
 
@@ -227,6 +238,30 @@ def examples(text: str) -> list[tuple[float, str, list[float]]]:
     return found
 
 
+def lessons() -> list[tuple[float, str, list[float]]]:
+    """Examples from made-up phrases: each number once after words for a phone, and once after those for a thing."""
+    found = []
+    ways = ("({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "0{} {} {}", "(0{}) {} {}", "0{}-{}-{}")
+    for i in range(40 * len(ways)):
+        # Digits that look drawn at random and are the same each time.
+        digits = str(10**10 + i * 7_919_317_033 % 10**10)[1:]
+        cut = (3, 6) if i % 3 else (2, 6)
+        number = ways[i % len(ways)].format(digits[: cut[0]], digits[cut[0] : cut[1]], digits[cut[1] :])
+        isbn = f"978-{digits[0]}-{digits[1:3]}-{digits[3:9]}-{digits[9]}"
+        for before, own, label in (
+            (("tel ", "call me on ", "phone: ", "mobile ", "ask ", "or ", "at ")[i % 7], number, True),
+            (_THINGS[i % len(_THINGS)] + (" ", " no. ", ": ", " number ")[i % 4], number, False),
+            ("ISBN ", isbn, False),
+            # Digits inside a word or a longer code are no number.
+            (("key ", "or ", "at ")[i % 3], ("ab{}", "{}e4f", "c{}d")[i // 3 % 3].format(digits[: 7 + i % 4]), False),
+        ):
+            text = f"{before}{own} today"
+            for span in proposals(text, strict_spans(text)):
+                whole = label and _digits(text[span[1] : span[2]]) == _digits(own)
+                found.append((float(whole), _layout(text, span), format_features(text, span)))
+    return found
+
+
 #: Feature, threshold, branch up to it and branch above it; or a leaf's value.
 Tree = tuple | float
 
@@ -260,8 +295,9 @@ def train(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_tex
 
     Strict findings in other formats are examples of personal data, the texts' own
     proposals are examples of other things. Of the latter, those in a format of the
-    former are left out, for they may be personal data.
-    With too few examples of either sort, nothing is added to the strict findings.
+    former count only if the words before them name a thing; others may be personal
+    data. ``lessons`` are added, so tables with few or no examples get trees too;
+    they weigh as much as the table's examples, both in the fit and in the precision.
     """
 
     def make() -> Callable[[str | None], tuple]:
@@ -270,18 +306,24 @@ def train(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", fit_tex
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = fits_in(rows, F.col("id"), fit_texts, df.count())
     found = map_column(sample, "text", ["id"], "found array<struct<label: double, format: string, features: array<double>>>", make)
+    made_up = [(i, *example) for i, example in enumerate(lessons())]
+    kind = "label double, format string, features array<double>"
+    known = df.sparkSession.createDataFrame(made_up, f"key long, {kind}").withColumn("lesson", F.lit(True))
     # The sample is small: two tasks fit it faster than many.
-    judged = materialize(found.select("id", F.inline("found")).repartition(2), "proposals")
+    own = found.select(F.xxhash64("id").alias("key"), F.inline("found")).withColumn("lesson", F.lit(False))
+    judged = materialize(own.union(known).repartition(2), "proposals")
     formats = [r["format"] for r in judged.where("label = 1").select("format").distinct().collect()]
-    judged = judged.where((F.col("label") == 1) | ~F.col("format").isin(formats))
-    labelled = judged.select("label", array_to_vector("features").alias("features"), (F.pmod(F.xxhash64("id"), F.lit(3)) > 0).alias("fitted"))
-    seen = {(r["fitted"], r["label"]): r["count"] for r in labelled.groupBy("fitted", "label").count().collect()}
-    if min(seen.get((fitted, label), 0) for fitted in (True, False) for label in (0.0, 1.0)) < _FEWEST_EXAMPLES:
-        return Judge()
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=5).fit(labelled.where("fitted"))
+    of_thing = F.element_at("features", -1) == 1
+    judged = judged.where((F.col("label") == 1) | ~F.col("format").isin(formats) | of_thing)
+    n_own = judged.where("NOT lesson").count()
+    weight = F.when(F.col("lesson"), max(1.0, n_own / len(made_up))).otherwise(1.0)
+    fitted = F.pmod(F.xxhash64("key"), F.lit(3)) > 0
+    labelled = judged.select("label", array_to_vector("features").alias("features"), weight.alias("weight"), fitted.alias("fitted"))
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5, weightCol="weight").fit(labelled.where("fitted"))
     score = F.floor(vector_to_array("probability")[1] * 100) / 100
-    bins = model.transform(labelled.where("not fitted")).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("label").alias("n"))
-    threshold, right, total = 1.01, 0.0, 0
+    scored = model.transform(labelled.where("not fitted")).groupBy(score.alias("score"))
+    bins = scored.agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
+    threshold, right, total = 1.01, 0.0, 0.0
     for row in sorted(bins.collect(), key=lambda r: -r["score"]):
         right, total = right + row["right"], total + row["n"]
         if right >= precision * total:

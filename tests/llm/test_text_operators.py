@@ -109,7 +109,6 @@ def test_trees_add_numbers_in_other_formats(spark):
     judge = pii.train(documents(spark, texts))
     assert judge.trees and 0 < judge.threshold <= 1
     assert pii.find_all(texts[0], judge)[1] == [] and len(pii.find_all(texts[1], judge)[1]) == 1
-    assert pii.train(documents(spark, ODD_TEXTS)) == pii.Judge()
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +133,20 @@ def test_personal_data_in_other_formats_is_added(judge):
         assert pii.redact(other, judge) == other
 
 
+@pytest.fixture(scope="module")
+def judge_of_few(spark):
+    """Trained on a table without any example of its own."""
+    return pii.train(documents(spark, ["no numbers here", None]))
+
+
+def test_numbers_of_things_stay(judge, judge_of_few):
+    for own in (judge, judge_of_few):
+        for other in ("invoice 415 222 9981", "part no. 310.442.1187", "ISBN 978-3-16-148410-0", "your order: 202-555-0134", "serial number (020) 7946 0958"):
+            assert pii.redact(f"see {other} today", own) == f"see {other} today"
+        for phone in ("tel 020 7946 0958", "invoice 12, call 415 222 9981", "phone (202) 555-0134", "mobile 202.555.0134"):
+            assert pii.redact(f"{phone} today", own).endswith("[NUMBER] today"), phone
+
+
 def test_long_addresses_are_redacted_whole(judge):
     assert pii.redact(f"ask {'long.name' * 20} (at) {'sub.' * 50}example.org today", judge) == "ask [CONTACT] today"
 
