@@ -4,10 +4,13 @@ import os
 import random
 from collections import defaultdict
 
-from cinerank.operators import near_titles, similarity
-from cinerank.plans import ingest
+import pytest
+
+from cinerank.operators import near_titles, overlap, similarity
+from cinerank.plans import ingest, insights
 from cinerank.sources import tables
 from tests.conftest import data_root
+from tests.helpers import DATASETS, duck
 
 
 def test_tally_of_many_tiles_and_blocks(spark):
@@ -28,6 +31,21 @@ def test_tally_of_many_tiles_and_blocks(spark):
     assert similarity.similar_titles(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("dataset", [*DATASETS, "sf0.001"])
+def test_most_overlapping_accounts_are_found(spark, dataset):
+    base = os.path.join(data_root(), dataset)
+    got = [tuple(r) for r in insights.overlapping_accounts(spark, base).collect()]
+    want = set(duck(base).sql(insights.OVERLAPPING_ACCOUNTS_SQL).fetchall())
+    assert len(got) == len(set(got)) and set(got) <= want and len(got) >= 0.9 * len(want)
+
+
+def test_accounts_without_enough_movies_are_left_out(spark):
+    rows = [(c, m) for c in (1, 2, 3) for m in range(9 + (c < 3))] + [(4, 0), (None, 1), (1, None), (1, 0)]
+    table = spark.createDataFrame(rows, "customer_id int, movie_id int")
+    assert [tuple(r) for r in overlap.overlapping_customers(table).collect()] == [(1, 2, 10, 1.0)]
+    assert overlap.overlapping_customers(table.limit(0)).count() == 0
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
