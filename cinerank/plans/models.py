@@ -20,6 +20,8 @@ from cinerank.operators import baseline
 from cinerank.operators import evaluate as ev
 from cinerank.operators import model as md
 from cinerank.operators import recommend as rec
+from cinerank.operators import resampling
+from cinerank.operators.joins import small_side
 from cinerank.operators.profile import describe_columns
 from cinerank.plans.common import JOINED_SQL, first_file_joined, joined_ratings
 from cinerank.plans.recommendations import with_titles
@@ -342,6 +344,34 @@ def recommendation_hit_rate(spark: SparkSession, base_dir: str, out_root: str |
     return rec.hit_rate(tm.model, tm.train, tm.test)
 
 
+def recommendation_exposure(spark: SparkSession, base_dir: str, out_root: str | None = None, n: int = 10) -> DataFrame:
+    """How often each movie is recommended, beside how often it was rated, if everybody gets ``n`` titles.
+
+    Every customer's list is kept as the table ``lists``.
+    """
+    store = _store(spark, out_root, "recommendation_exposure")
+    tm = full_data_model(spark, base_dir, store)
+    joined = joined_ratings(spark, base_dir)
+    wants = tm.train.select("customer_id").distinct().withColumn("_k", F.lit(n))
+    lists = rec.recommend_unseen(tm.model, joined, wants)
+    store.write(lists.select("customer_id", "rank", "movie_id", "prediction"), "lists")
+    n_lists = store.read("lists").groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lists"))
+    rated = joined.groupBy("movie_id").agg(F.first("title").alias("title"), F.count(F.lit(1)).alias("n_ratings"))
+    trained = tm.train.select("movie_id").distinct()
+    return rated.join(trained, "movie_id", "left_semi").join(small_side(n_lists), "movie_id", "left").select(
+        "movie_id", "title", "n_ratings", F.coalesce("n_lists", F.lit(0)).alias("n_lists")
+    )
+
+
+def model_gain_confidence(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Whether the first-file model really beats the mean rating: both errors with 95 % ranges.
+
+    The scored rows are kept as the table ``split_scored``.
+    """
+    tm = first_file_model(spark, base_dir, out_root, "model_gain_confidence")
+    return resampling.error_ranges(tm.scored, tm.train.agg(F.avg("rating")).scalar())
+
+
 def bias_baseline_evaluate(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Test RMSE of the global mean, mean + movie offset and full bias baseline on the first file.
 
