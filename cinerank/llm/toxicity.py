@@ -31,13 +31,14 @@ class Ftrl:
     """Settings of the optimiser: learning rate, its damping, and the L1 and L2 penalties.
 
     ``toxic_weight`` is what a toxic document counts for beside a clean one, as toxic ones are rare.
+    The defaults had the least log loss in five-fold cross-validation over training documents.
     """
 
-    alpha: float = 0.5
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 10.0
+    l1: float = 25.0
     l2: float = 1.0
-    epochs: int = 4
+    epochs: int = 10
     toxic_weight: float = 2.0
 
 
