@@ -45,3 +45,13 @@ def test_lists_do_not_depend_on_blocks_of_the_catalog(spark, ratings, monkeypatc
     whole = lists()
     monkeypatch.setattr(rec, "MOVIES_PER_BLOCK", 6)
     assert whole and lists() == whole
+
+
+def test_long_catalogs_are_ranked_like_short_ones(spark, ratings, monkeypatch):
+    model = md.train(ratings)
+    wants = ratings.selectExpr("customer_id", "1 + customer_id % 4 AS _k").distinct()
+    lists = lambda: sorted(tuple(r) for r in rec.recommend_unseen(model, ratings, wants).collect())
+    whole = lists()
+    monkeypatch.setattr(rec, "LEADING_MOVIES", -12)
+    monkeypatch.setattr(rec, "MOVIES_AT_ONCE", 3)
+    assert whole and lists() == whole
