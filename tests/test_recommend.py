@@ -101,3 +101,19 @@ def test_tied_movies_beyond_the_first_answer_are_ranked_by_id(spark):
     wants = spark.createDataFrame([(2, 10), (3, 4)], "customer_id int, _k int")
     got = rec.recommend_unseen(model, joined, wants).orderBy("customer_id", "rank").collect()
     assert [r["movie_id"] for r in got] == [*range(1, 11), *range(1, 5)]
+
+
+def test_lists_by_score_are_whole_when_a_customer_has_rated_most_movies(spark, monkeypatch):
+    # Made up: customer 1 has rated all but seven of 500 movies, customer 2 only one; many scores are equal.
+    rated = [(1, m) for m in range(500) if m % 73] + [(2, m) for m in (3, 3)] + [(3, m) for m in range(500)]
+    joined = spark.createDataFrame(rated, "customer_id int, movie_id int")
+    requests = spark.createDataFrame([(1, 1, 5), (2, 2, 40), (3, 2, 3), (4, 1, 9), (5, 3, 2), (6, 4, 2)], "request_id long, customer_id int, top_n int")
+    score = lambda customer, movie: ((customer + movie) % 5).cast("double")
+    found = rec.top_n_by_score(requests, joined, score, chunk_size=64)
+    want = []
+    for request, customer, n in requests.collect():
+        unseen = sorted((-((customer + m) % 5), m) for m in range(500) if (customer, m) not in rated)
+        want += [(request, customer, i, m, -s) for i, (s, m) in enumerate(unseen[:n], 1)]
+    assert _rows(found) == sorted(want)
+    # Whole catalogs are neither sorted nor kept as arrays: a list comes from the few movies that can be in it.
+    assert "array_sort" not in found._jdf.queryExecution().optimizedPlan().toString()
