@@ -55,3 +55,11 @@ def test_long_catalogs_are_ranked_like_short_ones(spark, ratings, monkeypatch):
     monkeypatch.setattr(rec, "LEADING_MOVIES", -12)
     monkeypatch.setattr(rec, "MOVIES_AT_ONCE", 3)
     assert whole and lists() == whole
+
+
+def test_a_large_catalog_is_fitted_from_sums(spark, monkeypatch):
+    # 100,001 movies of which one has half of the ratings.
+    rows = spark.range(100_001).selectExpr("explode(array(0, id)) AS movie", "id % 997 AS customer", "1 + id % 5 AS stars")
+    rows = rows.selectExpr("CAST(customer AS int) AS customer_id", "CAST(movie AS int) AS movie_id", "CAST(stars AS int) AS rating")
+    monkeypatch.setattr(md, "estimator", None)
+    assert md.train(rows, md.AlsParams(max_iter=1)).itemFactors.count() == 100_001
