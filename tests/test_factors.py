@@ -63,3 +63,12 @@ def test_a_large_catalog_is_fitted_from_sums(spark, monkeypatch):
     rows = rows.selectExpr("CAST(customer AS int) AS customer_id", "CAST(movie AS int) AS movie_id", "CAST(stars AS int) AS rating")
     monkeypatch.setattr(md, "estimator", None)
     assert md.train(rows, md.AlsParams(max_iter=1)).itemFactors.count() == 100_001
+
+
+def test_scoring_keeps_rows_of_a_much_rated_movie_spread(spark, ratings):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = md.score(md.train(ratings), ratings)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and plan.count("SortMergeJoin") == 1
