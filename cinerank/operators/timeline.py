@@ -10,26 +10,36 @@ from pyspark.sql import functions as F
 from cinerank.sources.store import materialize
 
 
-def _known_before(ratings: DataFrame, key: str, name: str) -> DataFrame:
-    """Number and mean of the ratings of ``key`` before each of its rating days."""
-    days = ratings.groupBy(key, "rated_on").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    before = Window.partitionBy(key).orderBy("rated_on").rowsBetween(Window.unboundedPreceding, -1)
-    n = F.sum("n").over(before)
-    return days.select(key, "rated_on", F.coalesce(n, F.lit(0)).alias(f"{name}_n"), (F.sum("total").over(before) / n).alias(f"{name}_mean"))
-
-
 def point_in_time_features(ratings: DataFrame) -> DataFrame:
     """Every rating with the number and mean of its movie's and its customer's ratings on earlier days.
 
-    Expects complete rows. Running totals are kept for each day of a movie or
-    customer, and ratings look them up by that day, so that those of a popular
-    movie stay spread over tasks.
+    Expects complete rows. A movie's ratings are counted month by month, and the
+    months before are looked up, so that those of a popular movie stay spread over tasks.
+    Rows are moved twice: once by customer, once by movie and month.
     """
+    month = F.trunc("rated_on", "month").alias("month")
     rows = ratings.select("movie_id", "customer_id", "rating", "rated_on")
-    known = rows.join(_known_before(rows, "movie_id", "movie"), ["movie_id", "rated_on"])
-    known = known.join(_known_before(rows, "customer_id", "customer"), ["customer_id", "rated_on"])
-    features = ["movie_n", "movie_mean", "customer_n", "customer_mean"]
-    return known.select(*rows.columns, *features, (F.col("rating") - F.col("movie_mean")).alias("error"))
+    months = rows.groupBy("movie_id", month).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    earlier = Window.partitionBy("movie_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("movie_id", "month", F.sum("n").over(earlier).alias("months_n"), F.sum("total").over(earlier).alias("months_total"))
+    day = F.date_diff("rated_on", F.lit(datetime.date(1970, 1, 1)))
+
+    def until_yesterday(*key: str):
+        return Window.partitionBy(*key).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+
+    def known(rows: DataFrame, name: str, *key: str) -> DataFrame:
+        before = until_yesterday(*key)
+        total = F.coalesce(F.sum("rating").over(before), F.lit(0))
+        return rows.select("*", F.count(F.lit(1)).over(before).alias(f"{name}_n"), total.alias(f"{name}_total"))
+
+    # Whole numbers travel, since they take less room than means.
+    both = known(known(rows, "customer", "customer_id").select("*", month), "days", "movie_id", "month").join(months, ["movie_id", "month"])
+    movie_n = F.col("days_n") + F.coalesce("months_n", F.lit(0))
+    movie_mean = F.try_divide(F.col("days_total") + F.coalesce("months_total", F.lit(0)), movie_n)
+    return both.select(
+        *rows.columns, movie_n.alias("movie_n"), movie_mean.alias("movie_mean"),
+        "customer_n", F.try_divide("customer_total", "customer_n").alias("customer_mean"), (F.col("rating") - movie_mean).alias("error"),
+    )
 
 
 def active_periods(ratings: DataFrame, longest_break: int = 30) -> DataFrame:

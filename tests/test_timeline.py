@@ -33,6 +33,18 @@ def test_a_break_longer_than_a_month_starts_a_period(spark):
     assert got == [(1, 2, 3, None), (2, 2, 2, 31), (3, 1, 1, 31)]
 
 
+def test_features_add_up_over_months_and_move_rows_twice(spark):
+    days = [(1, 7, 5, "2000-01-30"), (1, 8, 3, "2000-01-31"), (1, 8, 1, "2000-01-31"), (1, 7, 4, "2000-02-01"), (2, 8, 2, "2000-03-05")]
+    rows = spark.createDataFrame(days, "movie_id int, customer_id int, rating int, day string").withColumn("rated_on", F.to_date("day"))
+    found = timeline.point_in_time_features(rows)
+    assert sorted((r["movie_id"], r["rating"], r["movie_n"], r["movie_mean"], r["customer_n"], r["customer_mean"]) for r in found.collect()) == [
+        (1, 1, 1, 5.0, 0, None), (1, 3, 1, 5.0, 0, None), (1, 4, 3, 3.0, 1, 5.0), (1, 5, 0, None, 0, None), (2, 2, 0, None, 2, 2.0)
+    ]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    # Only the months of the movies are joined, never one row for each day.
+    assert plan.count("Join") == 1
+
+
 def test_heavy_raters_do_not_fill_the_sample(spark):
     # One customer has half of the rows, five hundred others share the rest.
     rows = [(i, 0, 3, None, "a") for i in range(5000)] + [(i % 10, 1 + i // 10, 3, None, "a") for i in range(5000)] + [(1, 1, 1, None, "b")] * 11
