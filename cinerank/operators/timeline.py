@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cinerank.sources.store import materialize
 
+#: Ratings that a task sorts and counts by customer. They take little room when moved, so their size says less than their number.
+ROWS_PER_TASK = 500_000
+
 
 def point_in_time_features(ratings: DataFrame) -> DataFrame:
     """Every rating with the number and mean of its movie's and its customer's ratings on earlier days.
@@ -47,17 +50,17 @@ def active_periods(ratings: DataFrame, longest_break: int = 30) -> DataFrame:
 
     Expects rows with a customer and a day. ``break_days`` is the time since the period before, null for the first.
     """
-    days = ratings.groupBy("customer_id", "rated_on").agg(F.count(F.lit(1)).alias("n"))
-    # Days are whole, so half a day more keeps the longest break inside a session and a longer one outside.
-    session = F.session_window(F.col("rated_on").cast("timestamp_ntz"), f"{longest_break} days 12 hours")
-    periods = days.groupBy("customer_id", session).agg(
+    in_order = Window.partitionBy("customer_id").orderBy("rated_on")
+    since = F.date_diff("rated_on", F.lag("rated_on").over(in_order))
+    # Dealt out by customer first, a customer's rows are counted, cut and added up where they lie.
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // ROWS_PER_TASK))
+    days = ratings.select("customer_id", "rated_on").repartition(tasks, "customer_id")
+    days = days.groupBy("customer_id", "rated_on").agg(F.count(F.lit(1)).alias("n")).withColumn("since", since)
+    period = F.lit(1) + F.count_if(F.col("since") > longest_break).over(in_order)
+    return days.withColumn("period", period.cast("int")).groupBy("customer_id", "period").agg(
         F.min("rated_on").alias("first_on"), F.max("rated_on").alias("last_on"),
         F.count(F.lit(1)).alias("n_days"), F.sum("n").alias("n_ratings"),
-    )
-    in_order = Window.partitionBy("customer_id").orderBy("first_on")
-    return periods.select(
-        "customer_id", F.row_number().over(in_order).alias("period"), "first_on", "last_on", "n_days", "n_ratings",
-        F.date_diff("first_on", F.lag("last_on").over(in_order)).alias("break_days"),
+        F.max(F.when(F.col("since") > longest_break, F.col("since"))).alias("break_days"),
     )
 
 

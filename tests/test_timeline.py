@@ -33,6 +33,12 @@ def test_a_break_longer_than_a_month_starts_a_period(spark):
     assert got == [(1, 2, 3, None), (2, 2, 2, 31), (3, 1, 1, 31)]
 
 
+def test_tasks_that_cut_periods_grow_in_number_and_not_in_size(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, c, 3, FIRST, "f") for c in range(400)], SCHEMA)
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 10, raising=False)
+    assert timeline.active_periods(rows).rdd.getNumPartitions() == 40
+
+
 def test_features_add_up_over_months_and_move_rows_twice(spark):
     days = [(1, 7, 5, "2000-01-30"), (1, 8, 3, "2000-01-31"), (1, 8, 1, "2000-01-31"), (1, 7, 4, "2000-02-01"), (2, 8, 2, "2000-03-05")]
     rows = spark.createDataFrame(days, "movie_id int, customer_id int, rating int, day string").withColumn("rated_on", F.to_date("day"))
