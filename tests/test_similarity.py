@@ -46,6 +46,15 @@ def test_accounts_without_enough_movies_are_left_out(spark):
     assert overlap.overlapping_customers(table.limit(0)).count() == 0
 
 
+def test_signatures_are_moved_once_and_not_kept(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(overlap, "materialize", lambda df, label: kept.append(label) or df.localCheckpoint())
+    table = spark.createDataFrame([(c, m) for c in range(6) for m in range(10 + c % 2)], "customer_id int, movie_id int")
+    found = overlap.overlapping_customers(table)
+    assert kept == ["movies_of_customers"]
+    assert {tuple(r) for r in found.select("customer_a", "customer_b").collect()} == {(a, b) for a in range(6) for b in range(a + 1, 6)}
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
