@@ -139,6 +139,14 @@ def judge_of_few(spark):
     return pii.train(documents(spark, ["no numbers here", None]))
 
 
+def test_trees_learn_from_every_text(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(pii, "materialize", lambda df, label: kept.append(df.localCheckpoint()) or kept[0])
+    # Made up for this test: each text has one number that nobody can call.
+    pii.train(documents(spark, [f"part {1_000_000 + i} is here" for i in range(6500)]))
+    assert kept[0].where("NOT lesson").select("key").distinct().count() == 6500
+
+
 def test_numbers_of_things_stay(judge, judge_of_few):
     for own in (judge, judge_of_few):
         for other in ("invoice 415 222 9981", "part no. 310.442.1187", "ISBN 978-3-16-148410-0", "your order: 202-555-0134", "serial number (020) 7946 0958"):
