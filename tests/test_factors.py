@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 
+from cinerank.operators import factors
 from cinerank.operators import model as md
 from cinerank.operators import recommend as rec
 from cinerank.sources.store import TableStore
@@ -16,8 +17,8 @@ def ratings(spark):
     return spark.createDataFrame([*rows, (1, 1, 5)], "customer_id int, movie_id int, rating int").cache()
 
 
-def _features(factors):
-    return {r["id"]: pytest.approx(r["features"], abs=1e-4) for r in factors.collect()}
+def _features(table):
+    return {r["id"]: pytest.approx(r["features"], abs=1e-4) for r in table.collect()}
 
 
 def test_stopped_fit_goes_on_from_kept_factors(spark, ratings):
@@ -72,3 +73,17 @@ def test_scoring_keeps_rows_of_a_much_rated_movie_spread(spark, ratings):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and plan.count("SortMergeJoin") == 1
+
+
+def test_sums_of_a_movie_do_not_grow_with_the_number_of_files(spark, ratings, monkeypatch):
+    monkeypatch.setattr(factors, "RATINGS_PER_FILE", 10)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1g")
+    try:
+        grouped = md.group_ratings(ratings)
+        tasks = spark.sparkContext.defaultParallelism
+        assert grouped.customers.rdd.getNumPartitions() > tasks
+        sums = grouped.movie_sums(grouped.first_factors(10, 1), 0.1)
+        assert sums.rdd.getNumPartitions() <= tasks
+        assert sum(r["sums"][-1] for r in sums.collect()) == ratings.count()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
