@@ -231,6 +231,21 @@ def test_toxicity_is_learned_and_held_out_rows_are_told_apart(spark):
     assert all(0 <= r["score"] < 0.5 for r in toxicity.score(documents(spark, ODD_TEXTS), untrained).collect())
 
 
+
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    # Made-up texts, each with a word of its own. Without an L1 penalty no word that was learned from has weight zero.
+    texts = [f"w{i} and {'idiot' if i % 4 == 0 else 'friend'}" for i in range(900)]
+    df = documents(spark, texts)
+    labels = spark.createDataFrame([(i + 1, int(i % 4 == 0)) for i in range(900)], "doc_id long, toxic int")
+    train = lambda rows: toxicity.train(rows, labels, "doc_id", "text", "toxic", 300, toxicity.Ftrl(l1=0.0))
+    model = train(df)
+    assert {f for text in texts for f in toxicity.hashed_features(text).tolist()} == set(model.features.tolist())
+    bad, good = [r["score"] for _, r in sorted(by_id(toxicity.score(documents(spark, ["an idiot", "a friend"]), model)).items())]
+    assert good < 0.5 < bad
+    again = train(df.repartition(7))
+    assert list(again.features) == list(model.features) and again.weights == pytest.approx(model.weights)
+
+
 def test_broken_license_expressions_keep_their_licenses():
     scan = licenses.scanner(licenses.PHRASES, licenses.NOTICES)
     for text, expression, labels, permissive in (
