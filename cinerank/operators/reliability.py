@@ -1,36 +1,75 @@
 """Mean stars in which each customer counts by how well they agree with everyone's scores.
 
 Scores depend on weights and weights on scores, so both are computed in turn
-until they settle. The ratings are added up per customer and movie once and
-written in buckets of customers. Each round then reads them where they lie and
-only moves sums per movie, however many ratings there are.
+until they settle. The ratings are added up per customer and movie and grouped
+by customer once. Each round then reads them where they lie and only moves two
+sums per task and movie, however many ratings there are.
 """
 
 from __future__ import annotations
 
-import uuid
+import sys
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.joins import small_side
-from cinerank.sources.store import materialize, work_root
+from cinerank.sources.store import materialize
 
-#: Customer and movie pairs that one bucket should hold.
-PAIRS_PER_BUCKET = 2_000_000
+# Functions that run on executors travel with each job, so executors need no copy of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Ratings whose customers one written file should hold.
+RATINGS_PER_FILE = 4_000_000
 
-def _bucketed(pairs: DataFrame, buckets: int) -> tuple[DataFrame, str]:
-    """``pairs`` written by customer, as a table whose files are known to hold whole customers."""
-    spark = pairs.sparkSession
-    name = f"pairs_{uuid.uuid4().hex}"
-    writer = pairs.repartition(buckets, "customer_id").write.bucketBy(buckets, "customer_id").sortBy("customer_id")
-    writer.option("path", f"{work_root(spark, 'reliability')}/pairs").saveAsTable(name)
-    return spark.table(name), name
 
+def _by_customer(ratings: DataFrame, places: DataFrame, files: int) -> DataFrame:
+    """``customer_id, rated``: what each customer gave the movies, which are named by their places.
 
-def _weight(total: Column, misses: Column) -> Column:
-    return (total + 1) / (misses + 1)
+    Repeats are added up first, so that a customer's row is never longer than the catalog.
+    """
+    stars = F.col("rating").cast("double")
+    rows = ratings.join(small_side(places), "movie_id").repartition(files, "customer_id")
+    pairs = rows.groupBy("customer_id", "place").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(stars).alias("total"), F.sum(stars * stars).alias("squares")
+    )
+    rated = F.collect_list(F.struct("place", "n", "total", "squares"))
+    return materialize(pairs.groupBy("customer_id").agg(rated.alias("rated")), "ratings_by_customer")
+
+
+def _weigh(rated: pa.ListArray, scores: np.ndarray):
+    """The customers' numbers of ratings and weights, and customer, place, number and total of each of their movies."""
+    place, n, total, squares = (column.to_numpy() for column in rated.flatten().flatten())
+    who = np.repeat(np.arange(len(rated)), rated.value_lengths().to_numpy())
+    score = scores[place]
+    misses = np.bincount(who, squares - 2 * total * score + n * score * score, len(rated))
+    given = np.bincount(who, n, len(rated))
+    return given, (given + 1) / (misses + 1), who, place, n, total
+
+
+def _next_scores(customers: DataFrame, scores: np.ndarray) -> np.ndarray:
+    """The movies' scores after each customer got the weight that follows from ``scores``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stars, weights = np.zeros(len(scores)), np.zeros(len(scores))
+        for batch in batches:
+            _, weight, who, place, n, total = _weigh(batch["rated"], scores)
+            np.add.at(stars, place, weight[who] * total)
+            np.add.at(weights, place, weight[who] * n)
+        rated = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rated.astype("int32"), stars[rated], weights[rated])], ["place", "stars", "weights"])
+
+    # As many tasks as run at once, so that the sums grow with the catalog alone.
+    tasks = customers.sparkSession.sparkContext.defaultParallelism
+    sums = customers.coalesce(tasks).mapInArrow(add_up, "place int, stars double, weights double")
+    found = sums.groupBy("place").agg((F.sum("stars") / F.sum("weights")).alias("score")).toArrow()
+    following = np.zeros_like(scores)
+    following[found["place"].to_numpy()] = found["score"].to_numpy()
+    return following
 
 
 def reliability_weighted_means(ratings: DataFrame, tolerance: float = 1e-7, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
@@ -45,39 +84,28 @@ def reliability_weighted_means(ratings: DataFrame, tolerance: float = 1e-7, max_
     and ``customer_id, n, weight``. No ratings give two empty tables.
     """
     spark = ratings.sparkSession
-    stars = F.col("rating").cast("double")
-    pairs = ratings.groupBy("customer_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(stars).alias("total"), F.sum(stars * stars).alias("squares")
-    )
-    pairs = materialize(pairs, "pairs")
-    pairs, name = _bucketed(pairs, max(1, -(-pairs.count() // PAIRS_PER_BUCKET)))
-    try:
-        plain = pairs.groupBy("movie_id").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("plain_mean"))
-        plain = materialize(plain, "plain_means")
-        scores = plain.select("movie_id", F.col("plain_mean").alias("score"))
-        misses = F.col("squares") - 2 * F.col("total") * F.col("score") + F.col("n") * F.col("score") * F.col("score")
-        # A customer has at most one row for each movie, so this window is never larger than the catalog.
-        own = Window.partitionBy("customer_id")
-        for _ in range(max_rounds):
-            weighed = pairs.join(small_side(scores), "movie_id").withColumn(
-                "weight", _weight(F.sum("n").over(own), F.sum(misses).over(own))
-            )
-            following = weighed.groupBy("movie_id").agg(
-                (F.sum(F.col("weight") * F.col("total")) / F.sum(F.col("weight") * F.col("n"))).alias("score"),
-                F.first("score").alias("before"),
-            )
-            following = materialize(following, "scores")
-            change = following.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0]
-            scores = following.select("movie_id", "score")
-            if change is None or change <= tolerance:
-                break
-        else:
-            raise RuntimeError(f"scores still change by {change} after {max_rounds} rounds")
-        weights = pairs.join(small_side(scores), "movie_id").groupBy("customer_id").agg(
-            F.sum("n").alias("n"), _weight(F.sum("n"), F.sum(misses)).alias("weight")
-        )
-        weights = materialize(weights, "weights")
-    finally:
-        # Forgets the name only; the files stay, as for every written table.
-        spark.sql(f"DROP TABLE {name}")
-    return plain.join(small_side(scores), "movie_id"), weights
+    plain = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("rating").cast("double")).alias("plain_mean"))
+    plain = materialize(plain, "plain_means")
+    movies = plain.orderBy("movie_id").toArrow()
+    place = pa.array(np.arange(len(movies), dtype="int32"))
+    places = spark.createDataFrame(pa.table({"movie_id": movies["movie_id"], "place": place}))
+    files = max(spark.sparkContext.defaultParallelism, -(-int(np.sum(movies["n"].to_numpy())) // RATINGS_PER_FILE))
+    customers = _by_customer(ratings, places, files)
+    scores = movies["plain_mean"].to_numpy()
+    for _ in range(max_rounds):
+        before, scores = scores, _next_scores(customers, scores)
+        change = np.max(np.abs(scores - before), initial=0)
+        if change <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_rounds} rounds")
+
+    def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            given, weight, *_ = _weigh(batch["rated"], scores)
+            yield pa.RecordBatch.from_arrays([batch["customer_id"], pa.array(given.astype("int64")), pa.array(weight)], ["customer_id", "n", "weight"])
+
+    customer_type = customers.schema["customer_id"].dataType.simpleString()
+    weighed = materialize(customers.mapInArrow(weights, f"customer_id {customer_type}, n bigint, weight double"), "weights")
+    settled = spark.createDataFrame(pa.table({"movie_id": movies["movie_id"], "score": scores}))
+    return plain.join(small_side(settled), "movie_id"), weighed

@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import pytest
 
+from cinerank.operators import reliability
 from cinerank.operators.reliability import reliability_weighted_means
 from cinerank.plans import insights
 from cinerank.plans.common import joined_ratings
+from cinerank.sources.store import materialize
 from tests.conftest import data_root
 
 SCHEMA = "customer_id int, movie_id int, rating int"
@@ -52,3 +54,13 @@ def test_an_erratic_customer_counts_less(spark):
 def test_no_ratings_give_no_scores(spark):
     scores, weights = reliability_weighted_means(spark.createDataFrame([], SCHEMA))
     assert (scores.count(), weights.count()) == (0, 0)
+
+
+def test_rounds_write_nothing(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(reliability, "materialize", lambda df, label: written.append(label) or materialize(df, label))
+    rows = [(c, m, (c * m) % 5 + 1) for c in range(1, 9) for m in range(1, 6)]
+    scores, _ = reliability.reliability_weighted_means(spark.createDataFrame(rows + rows[:7], SCHEMA))
+    expected, _ = settled(rows + rows[:7])
+    assert {r["movie_id"]: r["score"] for r in scores.collect()} == pytest.approx(expected, abs=1e-6)
+    assert len(written) == len(set(written)), "the rounds wrote tables"
