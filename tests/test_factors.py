@@ -87,3 +87,15 @@ def test_sums_of_a_movie_do_not_grow_with_the_number_of_files(spark, ratings, mo
         assert sum(r["sums"][-1] for r in sums.collect()) == ratings.count()
     finally:
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_tasks_only_sum_up_the_movies_they_have(spark, monkeypatch):
+    sums = factors._sums
+
+    def checked(features, of, into, stars, size):
+        assert size <= len(stars), "more sums than ratings"
+        return sums(features, of, into, stars, size)
+
+    monkeypatch.setattr(factors, "_sums", checked)
+    grouped = factors.GroupedRatings(spark.range(40).selectExpr("int(id)", "int(id)", "float(id % 5 + 1)"))
+    assert grouped.next_factors(grouped.first_factors(3, 1), 0.1).all()
